@@ -1,0 +1,28 @@
+"""Each report against its reference SQL run by DuckDB over the same tables."""
+
+import pytest
+
+from starlens import jobs
+from starlens.sql import reference_sql
+from tests.conftest import tables
+from tests.oracle import assert_same_rows, duckdb_rows
+
+# Reports whose row order is part of the result.
+ORDERED = {
+    "product_sales_profit", "top_products", "category_sales_profit", "subcategory_sales_profit",
+    "territory_sales", "income_sales", "occupation_sales", "income_category_sales",
+    "territory_yearly_sales", "sales_preview",
+}
+
+SQL = reference_sql()
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_matches_reference_sql(spark, name, scale):
+    folder = tables(scale)
+    df = getattr(jobs, name)(spark, folder)
+    cols, expected = duckdb_rows(folder, SQL[name])
+    assert df.columns == cols
+    actual = [tuple(r) for r in df.collect()]
+    assert_same_rows(actual, expected, ordered=name in ORDERED)
