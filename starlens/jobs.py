@@ -8,8 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlens.plans import hierarchy, reports
-from starlens.sources.tables import load_star
+from starlens.plans import approximate, hierarchy, quality, reports, wide
+from starlens.sources import csv_files, ingest
+from starlens.sources.schemas import STAR_SCHEMAS
+from starlens.sources.tables import load_raw, load_star, read_table
+from starlens.sources.writers import write_counted
+from starlens.storage import fresh_dir
 
 
 def product_sales_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,3 +78,73 @@ def sales_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hierarchy.product_hierarchy(load_star(spark, tables_dir))
+
+
+
+def schema_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns of the seven tables as stored: position, name and type (schemas only)."""
+    stored = {name: read_table(spark, tables_dir, name, declared=False) for name in STAR_SCHEMAS}
+    return quality.schema_report(spark, stored)
+
+
+def source_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.source_key_audit(spark, load_star(spark, tables_dir))
+
+
+def repeated_row_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.repeated_row_groups(load_star(spark, tables_dir))
+
+
+def dimension_key_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.dimension_key_duplicates(spark, load_raw(spark, tables_dir))
+
+
+def fact_orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.fact_orphan_keys(load_star(spark, tables_dir))
+
+
+def post_join_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.post_join_audit(load_star(spark, tables_dir))
+
+
+def measure_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.measure_summary(load_star(spark, tables_dir))
+
+
+def ingest_star_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the seven tables renamed to snake case into a fresh folder; one row per table."""
+    return ingest.ingest_star_tables(spark, tables_dir, fresh_dir(spark, "ingest_star_tables"))
+
+
+def build_sales_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the denormalised sales table into a fresh folder and return the written table."""
+    star = load_star(spark, tables_dir)
+    path = fresh_dir(spark, "build_sales_wide")
+    written = write_counted(wide.sales_wide(star), path)
+    expected = star.sales.count()
+    if written != expected:
+        raise RuntimeError(f"wide table has {written} rows, the fact table {expected}")
+    return spark.read.parquet(path)
+
+
+def csv_scan_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Round-trip each stored table through headered CSV with inferred types."""
+    folder = fresh_dir(spark, "csv_scan_inferred")
+    rows = [
+        csv_files.csv_round_trip(spark, name, read_table(spark, tables_dir, name), folder)
+        for name in STAR_SCHEMAS
+    ]
+    schema = "table_name string, rows_read bigint, columns_read int, names_match boolean, text_intact boolean"
+    return spark.createDataFrame(rows, schema)
+
+
+def approx_distinct_customers_by_territory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.approx_distinct_customers_by_territory(load_star(spark, tables_dir))
+
+
+def approx_sales_quantiles_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.approx_sales_quantiles_by_category(load_star(spark, tables_dir))
+
+
+def sampled_sales_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.sampled_sales_points(load_star(spark, tables_dir))

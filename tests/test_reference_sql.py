@@ -1,4 +1,4 @@
-"""Each report against its reference SQL run by DuckDB over the same tables."""
+"""Each query with reference SQL against that SQL run by DuckDB over the same tables."""
 
 import pytest
 
@@ -11,7 +11,7 @@ from tests.oracle import assert_same_rows, duckdb_rows
 ORDERED = {
     "product_sales_profit", "top_products", "category_sales_profit", "subcategory_sales_profit",
     "territory_sales", "income_sales", "occupation_sales", "income_category_sales",
-    "territory_yearly_sales", "sales_preview",
+    "territory_yearly_sales", "sales_preview", "measure_summary",
 }
 
 SQL = reference_sql()
