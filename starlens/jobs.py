@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starlens.ml import dataset as ml_dataset
+from starlens.ml import workflow
 from starlens.plans import approximate, hierarchy, quality, reports, wide
 from starlens.sources import csv_files, ingest
 from starlens.sources.schemas import STAR_SCHEMAS
 from starlens.sources.tables import load_raw, load_star, read_table
 from starlens.sources.writers import write_counted
-from starlens.storage import fresh_dir
+from starlens.storage import fresh_dir, stable_dir
 
 
 def product_sales_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,3 +150,78 @@ def approx_sales_quantiles_by_category(spark: SparkSession, tables_dir: str) ->
 
 def sampled_sales_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approximate.sampled_sales_points(load_star(spark, tables_dir))
+
+
+# --- category prediction ----------------------------------------------------------------------
+
+
+def ml_labeled_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ml_dataset.labeled_dataset(load_star(spark, tables_dir))
+
+
+def category_label_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workflow.category_label_index(spark, load_star(spark, tables_dir))
+
+
+def labeled_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workflow.labeled_summary(load_star(spark, tables_dir))
+
+
+def feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workflow.feature_vectors(load_star(spark, tables_dir))
+
+
+def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workflow.train_test_split(load_star(spark, tables_dir))
+
+
+def random_forest_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workflow.random_forest_predictions(load_star(spark, tables_dir))
+
+
+def logistic_regression_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workflow.logistic_regression_predictions(load_star(spark, tables_dir))
+
+
+def naive_bayes_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workflow.naive_bayes_predictions(load_star(spark, tables_dir))
+
+
+def boosted_tree_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workflow.boosted_tree_predictions(load_star(spark, tables_dir))
+
+
+def weighted_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workflow.forest_weighted_metrics(load_star(spark, tables_dir))
+
+
+def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workflow.forest_confusion_matrix(load_star(spark, tables_dir))
+
+
+def forest_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workflow.forest_feature_importance(spark, load_star(spark, tables_dir))
+
+
+def category_classifier_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workflow.classifier_benchmark(spark, load_star(spark, tables_dir))
+
+
+def tuned_forest_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workflow.tuned_forest_search(spark, load_star(spark, tables_dir))
+
+
+def tuned_forest_test_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workflow.tuned_forest_test_metrics(spark, load_star(spark, tables_dir))
+
+
+def forest_grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workflow.forest_grid_search(spark, load_star(spark, tables_dir))
+
+
+def batch_score_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train and store the category model, then load it back and score every sale."""
+    star = load_star(spark, tables_dir)
+    path = fresh_dir(spark, "category_model")
+    workflow.store_category_model(star, path)
+    return workflow.batch_score_sales(load_star(spark, tables_dir), path)
