@@ -15,7 +15,12 @@ from starlens.sources import csv_files, ingest
 from starlens.sources.schemas import STAR_SCHEMAS
 from starlens.sources.tables import load_raw, load_star, read_table
 from starlens.sources.writers import write_counted
-from starlens.storage import fresh_dir, stable_dir
+from starlens.storage import fresh_dir
+from starlens.streaming import ingest as stream_ingest
+from starlens.streaming import running
+from starlens.streaming.source import sales_stream
+from starlens.functions.naming import snake_case_names
+from starlens.sources.tables import table_path
 
 
 def product_sales_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -225,3 +230,43 @@ def batch_score_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = fresh_dir(spark, "category_model")
     workflow.store_category_model(star, path)
     return workflow.batch_score_sales(load_star(spark, tables_dir), path)
+
+
+# --- streaming --------------------------------------------------------------------------------
+
+
+def _stream_run(spark: SparkSession, job: str) -> tuple[str, str]:
+    """Result folder and checkpoint folder of one run of a streaming job."""
+    base = fresh_dir(spark, job)
+    return f"{base}/result", f"{base}/checkpoint"
+
+
+def incremental_sales_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the fact into a sales table keyed by (order, line), keeping the latest revision."""
+    table, checkpoint = _stream_run(spark, "incremental_sales_ingest")
+    stream_ingest.run_ingest(sales_stream(spark, table_path(tables_dir, "fact_internet_sales")), table, checkpoint)
+    columns = snake_case_names(STAR_SCHEMAS["fact_internet_sales"].fieldNames())
+    return stream_ingest.read_table(spark, table, columns)
+
+
+def streaming_territory_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = load_star(spark, tables_dir)
+    result, checkpoint = _stream_run(spark, "streaming_territory_sales")
+    stream = sales_stream(spark, table_path(tables_dir, "fact_internet_sales"))
+    running.run_totals(running.territory_totals(stream, star.territory), result, checkpoint)
+    return running.read_totals(spark, result)
+
+
+def streaming_product_sales_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = load_star(spark, tables_dir)
+    result, checkpoint = _stream_run(spark, "streaming_product_sales_profit")
+    stream = sales_stream(spark, table_path(tables_dir, "fact_internet_sales"))
+    running.run_totals(running.product_totals(stream, star.product), result, checkpoint)
+    return running.read_totals(spark, result)
+
+
+def streaming_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    result, checkpoint = _stream_run(spark, "streaming_daily_sales")
+    stream = sales_stream(spark, table_path(tables_dir, "fact_internet_sales"))
+    running.run_totals(running.daily_totals(stream), result, checkpoint)
+    return running.read_totals(spark, result)
