@@ -83,6 +83,10 @@ def sales_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.sales_preview(load_star(spark, tables_dir))
 
 
+def sales_business_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.sales_business_report(load_star(spark, tables_dir))
+
+
 def product_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hierarchy.product_hierarchy(load_star(spark, tables_dir))
 

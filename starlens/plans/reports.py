@@ -51,13 +51,13 @@ def _customer_attribute(star: StarTables, attribute: str) -> DataFrame:
     return dimension_rows(star.customer, "customer_key", [attribute])
 
 
-def product_sales_profit(star: StarTables) -> DataFrame:
+def product_sales_profit(star: StarTables, per_product: DataFrame | None = None) -> DataFrame:
     """Sales and profit per product name as stored, highest sales first.
 
     Versions and different products sharing a name form one row; NULL or unknown products
     and NULL names share the NULL-name row.
     """
-    per_product = totals_by(star.sales, ["product_key"])
+    per_product = per_product if per_product is not None else totals_by(star.sales, ["product_key"])
     names = dimension_rows(star.product, "product_key", ["english_product_name"])
     named = per_product.join(names, "product_key", "left")
     return _by_sales_desc(_regroup(named, ["english_product_name"]), "english_product_name")
@@ -92,9 +92,9 @@ def revenue_share(star: StarTables, patterns: Sequence[str] = DEFAULT_FAMILY_PAT
     )
 
 
-def category_sales_profit(star: StarTables) -> DataFrame:
+def category_sales_profit(star: StarTables, per_product: DataFrame | None = None) -> DataFrame:
     """Sales and profit per category, counting only sales whose product reaches a category."""
-    per_product = totals_by(star.sales, ["product_key"])
+    per_product = per_product if per_product is not None else totals_by(star.sales, ["product_key"])
     products = star.product.select("product_key", "product_subcategory_key")
     subcategories = dimension_rows(
         star.subcategory, "product_subcategory_key", ["product_category_key"], small=True
@@ -111,9 +111,9 @@ def category_sales_profit(star: StarTables) -> DataFrame:
     return _by_sales_desc(out, "english_product_category_name")
 
 
-def subcategory_sales_profit(star: StarTables) -> DataFrame:
+def subcategory_sales_profit(star: StarTables, per_product: DataFrame | None = None) -> DataFrame:
     """Sales and profit per subcategory name, counting only sales that reach a subcategory."""
-    per_product = totals_by(star.sales, ["product_key"])
+    per_product = per_product if per_product is not None else totals_by(star.sales, ["product_key"])
     products = star.product.select("product_key", "product_subcategory_key")
     subcategories = dimension_rows(
         star.subcategory, "product_subcategory_key", ["english_product_subcategory_name"], small=True
@@ -123,37 +123,41 @@ def subcategory_sales_profit(star: StarTables) -> DataFrame:
     return _by_sales_desc(out, "english_product_subcategory_name")
 
 
-def territory_sales(star: StarTables) -> DataFrame:
+def territory_sales(star: StarTables, per_key: DataFrame | None = None) -> DataFrame:
     """Sales per territory group; NULL or unknown territories form the NULL group."""
-    per_key = totals_by(star.sales, ["sales_territory_key"], with_profit=False)
+    if per_key is None:
+        per_key = totals_by(star.sales, ["sales_territory_key"], with_profit=False)
     groups = dimension_rows(star.territory, "sales_territory_key", ["sales_territory_group"], small=True)
     out = _regroup(per_key.join(groups, "sales_territory_key", "left"), ["sales_territory_group"], False)
     return _by_sales_desc(out, "sales_territory_group")
 
 
-def income_sales(star: StarTables) -> DataFrame:
+def income_sales(star: StarTables, per_key: DataFrame | None = None) -> DataFrame:
     """Sales per exact yearly income of the buying customer, not binned."""
-    per_key = totals_by(star.sales, ["customer_key"], with_profit=False)
+    if per_key is None:
+        per_key = totals_by(star.sales, ["customer_key"], with_profit=False)
     incomes = _customer_attribute(star, "yearly_income")
     out = _regroup(per_key.join(incomes, "customer_key", "left"), ["yearly_income"], False)
     return _by_sales_desc(out, "yearly_income")
 
 
-def occupation_sales(star: StarTables) -> DataFrame:
+def occupation_sales(star: StarTables, per_key: DataFrame | None = None) -> DataFrame:
     """Sales per customer occupation text as stored."""
-    per_key = totals_by(star.sales, ["customer_key"], with_profit=False)
+    if per_key is None:
+        per_key = totals_by(star.sales, ["customer_key"], with_profit=False)
     jobs = _customer_attribute(star, "english_occupation")
     out = _regroup(per_key.join(jobs, "customer_key", "left"), ["english_occupation"], False)
     return _by_sales_desc(out, "english_occupation")
 
 
-def _income_product_totals(star: StarTables) -> DataFrame:
+def _income_product_totals(star: StarTables, per_pair: DataFrame | None = None) -> DataFrame:
     """Sales totals per (yearly_income, product_key).
 
     Totals per (customer, product) pass through the one fact-sized join, to customers; the
     result is then tiny (incomes x products) for the product lookups that follow.
     """
-    per_pair = totals_by(star.sales, ["customer_key", "product_key"], with_profit=False)
+    if per_pair is None:
+        per_pair = totals_by(star.sales, ["customer_key", "product_key"], with_profit=False)
     incomes = _customer_attribute(star, "yearly_income")
     with_income = per_pair.join(incomes, "customer_key", "left")
     return with_income.groupBy("yearly_income", "product_key").agg(F.sum(_S).alias(_S))
@@ -167,9 +171,9 @@ def _income_order(df: DataFrame) -> DataFrame:
     )
 
 
-def income_category_sales(star: StarTables) -> DataFrame:
+def income_category_sales(star: StarTables, per_pair: DataFrame | None = None) -> DataFrame:
     """Sales per (yearly income, product category); each sale counts exactly once."""
-    per_income = _income_product_totals(star)
+    per_income = _income_product_totals(star, per_pair)
     categories = product_category(star)
     out = _regroup(
         per_income.join(categories, "product_key", "left"),
@@ -283,3 +287,63 @@ def sales_preview(star: StarTables, n: int = 10) -> DataFrame:
                 "english_occupation")
         .orderBy(*ids)
     )
+
+
+def sales_business_report(star: StarTables) -> DataFrame:
+    """The six business questions answered in one run, as one long table.
+
+    The fact table is scanned and shuffled once: a single grouping-sets aggregate totals it
+    per product, per customer, per territory and per (customer, product), and every question
+    is answered from those totals. Columns: ``report``, ``group_1``, ``group_2`` (group values
+    as text), ``total_sales`` and ``profit_margin`` (NULL where a question has no profit).
+    Rows are ordered by report, then as each question orders them.
+    """
+    keys = ["product_key", "customer_key", "sales_territory_key"]
+    sets = [["product_key"], ["customer_key"], ["sales_territory_key"], ["customer_key", "product_key"]]
+    totals = star.sales.groupingSets(sets, *keys).agg(
+        F.sum(money("sales_amount")).alias(_S),
+        F.sum(profit()).alias(_P),
+        F.count(F.lit(1)).alias("_rows"),
+        F.grouping_id().alias("_set"),
+    )
+
+    def only(*grouped: str) -> DataFrame:
+        gid = sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in grouped)
+        return totals.where(F.col("_set") == gid).select(*grouped, _S, _P, "_rows")
+
+    per_product, per_customer = only("product_key"), only("customer_key")
+    parts = [
+        ("product", product_sales_profit(star, per_product), ["english_product_name"]),
+        ("category", category_sales_profit(star, per_product), ["english_product_category_name"]),
+        ("subcategory", subcategory_sales_profit(star, per_product), ["english_product_subcategory_name"]),
+        ("territory", territory_sales(star, only("sales_territory_key")), ["sales_territory_group"]),
+        ("income", income_sales(star, per_customer), ["yearly_income"]),
+        ("occupation", occupation_sales(star, per_customer), ["english_occupation"]),
+        ("income_category", income_category_sales(star, only("customer_key", "product_key")),
+         ["yearly_income", "english_product_category_name"]),
+    ]
+    frames = []
+    for i, (report, df, groups) in enumerate(parts):
+        second = F.col(groups[1]).cast("string") if len(groups) > 1 else F.lit(None).cast("string")
+        margin = F.col("profit_margin") if "profit_margin" in df.columns else F.lit(None).cast("double")
+        income = F.col("yearly_income") if groups[0] == "yearly_income" else F.lit(None).cast("double")
+        frames.append(df.select(
+            F.lit(i).alias("_report_order"),
+            F.lit(report).alias("report"),
+            F.col(groups[0]).cast("string").alias("group_1"),
+            second.alias("group_2"),
+            "total_sales",
+            margin.alias("profit_margin"),
+            income.alias("_income"),
+        ))
+    union = frames[0]
+    for f in frames[1:]:
+        union = union.unionByName(f)
+    ordered = union.orderBy(
+        "_report_order",
+        F.when(F.col("report") == "income_category", F.col("_income")).asc_nulls_first(),
+        F.desc_nulls_last("total_sales"),
+        F.asc_nulls_last("group_1"),
+        F.asc_nulls_last("group_2"),
+    )
+    return ordered.select("report", "group_1", "group_2", "total_sales", "profit_margin")
