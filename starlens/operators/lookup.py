@@ -44,9 +44,14 @@ def dimension_rows(
     with the facts (territories, dates, categories, subcategories).
     """
     keys = [key] if isinstance(key, str) else list(key)
+    names = [(rename or {}).get(c, c) for c in keys]
     cols = [F.col(c).alias((rename or {}).get(c, c)) for c in [*keys, *attributes]]
-    rows = dim.select(*cols).distinct()
-    return bounded_broadcast(rows) if small else rows
+    projected = dim.select(*cols)
+    if small:
+        return bounded_broadcast(projected.distinct())
+    # Hash-partition on the join key first: the de-duplication then needs no shuffle of its
+    # own, and the rows arrive already partitioned for the sort-merge join that follows.
+    return projected.repartition(*names).distinct()
 
 
 def left_lookup(
