@@ -33,3 +33,25 @@ def exact_sum(expr: Column) -> Column:
 
 def to_double(expr: Column) -> Column:
     return expr.cast("double")
+
+
+# Money as a whole number of ten-thousandths: 64-bit integer sums are exact and run on the
+# fast fixed-width aggregation path. One group may total up to 9.2e14 currency units; beyond
+# that the sum overflows and, with ANSI mode on, the job fails instead of returning a wrong total.
+UNITS_PER_MONEY = 10_000
+
+
+def money_units(name: str | Column) -> Column:
+    """A money column as a bigint count of ten-thousandths (exact for four-decimal amounts)."""
+    col = F.col(name) if isinstance(name, str) else name
+    return F.round(col * F.lit(UNITS_PER_MONEY)).cast("bigint")
+
+
+def profit_units(sales: str = "sales_amount", cost: str = "total_product_cost") -> Column:
+    """Per-row profit in ten-thousandths, NULL when either amount is NULL."""
+    return money_units(sales) - money_units(cost)
+
+
+def units_to_money(units: Column) -> Column:
+    """Ten-thousandths back to an exact decimal amount."""
+    return units.cast("decimal(38,0)") * F.lit("0.0001").cast("decimal(5,4)")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starlens.functions.money import money, to_double
+from starlens.functions.money import money_units, to_double, units_to_money
 from starlens.operators.lookup import bounded_broadcast
 from starlens.sources.schemas import DECLARED_KEYS, DIMENSION_KEYS, FACT_FOREIGN_KEYS, SALE_ID
 from starlens.sources.tables import StarTables
@@ -170,12 +170,12 @@ def fact_orphan_keys(star: StarTables) -> DataFrame:
     anti-matched against the dimension keys.
     """
     fact = star.sales.select(
-        money("sales_amount").alias("_sales"),
+        money_units("sales_amount").alias("_sales"),
         *[F.col(c).cast("bigint").alias(c) for c in FACT_FOREIGN_KEYS],
     )
     pairs = fact.unpivot(["_sales"], list(FACT_FOREIGN_KEYS), "column_name", "_value")
     per_value = pairs.groupBy("column_name", "_value").agg(
-        F.count(F.lit(1)).alias("_rows"), F.sum("_sales").alias("_sales")
+        F.count(F.lit(1)).alias("_rows"), units_to_money(F.sum("_sales")).alias("_sales")
     )
     tables = star.by_name()
     known = _union(

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlens.functions.money import money, profit, to_double
+from starlens.functions.money import money_units, profit, profit_units, to_double, units_to_money
 from starlens.functions.patterns import DEFAULT_FAMILY_PATTERNS, like_any
 from starlens.operators.lookup import dimension_rows
 from starlens.plans.hierarchy import product_category, product_hierarchy
@@ -28,12 +28,19 @@ _S, _P = "_sales", "_profit"
 
 
 def totals_by(sales: DataFrame, keys: Sequence[str], with_profit: bool = True) -> DataFrame:
-    """Exact sales (and profit) totals per key combination, NULL keys forming a group."""
-    aggs = [F.sum(money("sales_amount")).alias(_S)]
+    """Exact sales (and profit) totals per key combination, NULL keys forming a group.
+
+    The fact-sized aggregation sums 64-bit integers (ten-thousandths); the per-key totals are
+    turned into exact decimals for the small aggregations that follow.
+    """
+    aggs = [F.sum(money_units("sales_amount")).alias(_S)]
     if with_profit:
-        aggs.append(F.sum(profit()).alias(_P))
+        aggs.append(F.sum(profit_units()).alias(_P))
     aggs.append(F.count(F.lit(1)).alias("_rows"))
-    return sales.groupBy(*keys).agg(*aggs)
+    out = [units_to_money(F.col(_S)).alias(_S)]
+    if with_profit:
+        out.append(units_to_money(F.col(_P)).alias(_P))
+    return sales.groupBy(*keys).agg(*aggs).select(*keys, *out, "_rows")
 
 
 def _regroup(df: DataFrame, keys: Sequence[str], with_profit: bool = True) -> DataFrame:
@@ -301,8 +308,8 @@ def sales_business_report(star: StarTables) -> DataFrame:
     keys = ["product_key", "customer_key", "sales_territory_key"]
     sets = [["product_key"], ["customer_key"], ["sales_territory_key"], ["customer_key", "product_key"]]
     totals = star.sales.groupingSets(sets, *keys).agg(
-        F.sum(money("sales_amount")).alias(_S),
-        F.sum(profit()).alias(_P),
+        units_to_money(F.sum(money_units("sales_amount"))).alias(_S),
+        units_to_money(F.sum(profit_units())).alias(_P),
         F.count(F.lit(1)).alias("_rows"),
         F.grouping_id().alias("_set"),
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,42 +23,59 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, declared: bool =
     return reader.parquet(table_path(tables_dir, name))
 
 
-@dataclass(frozen=True)
-class StarTables:
-    """The seven star tables with snake-case column names."""
+_FIELDS = {
+    "sales": "fact_internet_sales",
+    "product": "dim_product",
+    "subcategory": "dim_product_subcategory",
+    "category": "dim_product_category",
+    "customer": "dim_customer",
+    "territory": "dim_sales_territory",
+    "date": "dim_date",
+}
+
 
-    sales: DataFrame
-    product: DataFrame
-    subcategory: DataFrame
-    category: DataFrame
-    customer: DataFrame
-    territory: DataFrame
-    date: DataFrame
+class StarTables:
+    """The seven star tables with snake-case column names, read on first use.
+
+    Built from DataFrames (``StarTables(sales=..., product=..., ...)``) or from a loader that
+    reads a table by its stored name, so a job only touches the tables it needs.
+    """
+
+    def __init__(self, loader: Callable[[str], DataFrame] | None = None, **frames: DataFrame):
+        unknown = set(frames) - set(_FIELDS)
+        if unknown:
+            raise TypeError(f"unknown tables: {sorted(unknown)}")
+        self._frames = dict(frames)
+        self._loader = loader
+
+    def _get(self, field: str) -> DataFrame:
+        if field not in self._frames:
+            if self._loader is None:
+                raise KeyError(f"table {_FIELDS[field]} was not given")
+            self._frames[field] = rename_snake_case(self._loader(_FIELDS[field]))
+        return self._frames[field]
+
+    sales = property(lambda self: self._get("sales"))
+    product = property(lambda self: self._get("product"))
+    subcategory = property(lambda self: self._get("subcategory"))
+    category = property(lambda self: self._get("category"))
+    customer = property(lambda self: self._get("customer"))
+    territory = property(lambda self: self._get("territory"))
+    date = property(lambda self: self._get("date"))
 
     def by_name(self) -> dict[str, DataFrame]:
-        return {
-            "fact_internet_sales": self.sales,
-            "dim_product": self.product,
-            "dim_product_subcategory": self.subcategory,
-            "dim_product_category": self.category,
-            "dim_customer": self.customer,
-            "dim_sales_territory": self.territory,
-            "dim_date": self.date,
-        }
+        return {stored: self._get(field) for field, stored in _FIELDS.items()}
+
+    def replace(self, **frames: DataFrame) -> "StarTables":
+        """A copy with some tables replaced (snake-case DataFrames)."""
+        merged = StarTables(self._loader, **{**self._frames, **frames})
+        return merged
 
     @classmethod
     def from_frames(cls, frames: dict[str, DataFrame]) -> "StarTables":
         """Build from stored-name frames (CamelCase columns), renaming to snake case."""
-        f = {k: rename_snake_case(v) for k, v in frames.items()}
-        return cls(
-            sales=f["fact_internet_sales"],
-            product=f["dim_product"],
-            subcategory=f["dim_product_subcategory"],
-            category=f["dim_product_category"],
-            customer=f["dim_customer"],
-            territory=f["dim_sales_territory"],
-            date=f["dim_date"],
-        )
+        by_stored = {stored: field for field, stored in _FIELDS.items()}
+        return cls(**{by_stored[k]: rename_snake_case(v) for k, v in frames.items()})
 
 
 def load_raw(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -67,5 +84,5 @@ def load_raw(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 
 def load_star(spark: SparkSession, tables_dir: str) -> StarTables:
-    """Lazily read the seven tables and rename their columns to snake case."""
-    return StarTables.from_frames(load_raw(spark, tables_dir))
+    """The seven tables of ``tables_dir``, each read (declared schema, snake case) when first used."""
+    return StarTables(lambda name: read_table(spark, tables_dir, name))

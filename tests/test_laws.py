@@ -1,6 +1,5 @@
 """Queries without exact SQL, checked against exact counterparts and statistical laws."""
 
-import dataclasses
 import math
 
 import duckdb
@@ -70,7 +69,7 @@ def test_sample_is_repeatable_and_sized(spark):
     n = star.sales.count()
     p = 0.05
     a = approximate.sampled_sales_points(star, fraction=p, seed=7)
-    shuffled = dataclasses.replace(star, sales=star.sales.repartition(5).orderBy(F.rand(3)))
+    shuffled = star.replace(sales=star.sales.repartition(5).orderBy(F.rand(3)))
     b = approximate.sampled_sales_points(shuffled, fraction=p, seed=7)
     rows_a = sorted(map(tuple, a.collect()), key=repr)
     rows_b = sorted(map(tuple, b.collect()), key=repr)

@@ -1,6 +1,5 @@
 """Category prediction: learning, metrics, naive Bayes, split laws, tuning and stored models."""
 
-import dataclasses
 import math
 import os
 import tempfile
@@ -95,7 +94,7 @@ def test_split_is_complete_disjoint_sized_and_repeatable(spark):
     assert abs(test_n - 0.2 * n) <= 4 * math.sqrt(0.16 * n)
     key = ["sales_order_number", "sales_order_line_number", "revision_number", "copy_index"]
     assert p.train.join(p.test, key).count() == 0
-    shuffled = dataclasses.replace(star, sales=star.sales.repartition(3).orderBy(F.rand(1)))
+    shuffled = star.replace(sales=star.sales.repartition(3).orderBy(F.rand(1)))
     q = workflow.prepare(shuffled, persist=False)
     assert q.test.select(key).exceptAll(p.test.select(key)).count() == 0
     assert q.test.count() == test_n
