@@ -110,6 +110,9 @@ def examples(labeled: DataFrame, index: LabelIndex) -> DataFrame:
         & F.col("sales_amount").isNotNull() & F.col("freight").isNotNull()
     )
     numbered = number_copies(complete.select(*SALE_ID, CATEGORY, *FEATURES))
+    # Rows leave a shuffle in no fixed order; models that sample rows per partition (forest
+    # bagging) need one, so each partition is sorted by example identity (no extra shuffle).
+    numbered = numbered.sortWithinPartitions(*SALE_ID, COPY_INDEX)
     return numbered.select(
         *SALE_ID,
         COPY_INDEX,

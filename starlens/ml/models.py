@@ -27,10 +27,15 @@ def assembler() -> VectorAssembler:
 
 def random_forest(num_trees: int = 100, max_depth: int = 5, min_instances_per_node: int = 1,
                   seed: int = SEED) -> RandomForestClassifier:
-    """A Gini random forest; depth 5 and 100 trees by default."""
+    """A Gini random forest; depth 5 and 100 trees by default.
+
+    Node ids are cached between levels and histograms may use more memory, so deep trees
+    need fewer passes over the data; neither changes the fitted trees.
+    """
     return RandomForestClassifier(
         featuresCol="features", labelCol="label", numTrees=num_trees, maxDepth=max_depth,
         minInstancesPerNode=min_instances_per_node, impurity="gini", seed=seed,
+        cacheNodeIds=True, maxMemoryInMB=1024,
     )
 
 

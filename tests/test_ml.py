@@ -129,3 +129,10 @@ def test_stored_model_scores_every_sale_with_names(spark):
     names = set(p.index.labels)
     got = {r[0] for r in scored.select("predicted_category").distinct().collect()}
     assert got and got <= names
+
+
+def test_forest_predictions_repeat_exactly(spark):
+    star = load_star(spark, tables("sf0.001"))
+    first = workflow.random_forest_predictions(star).collect()
+    second = workflow.random_forest_predictions(load_star(spark, tables("sf0.001"))).collect()
+    assert sorted(map(tuple, first)) == sorted(map(tuple, second))
