@@ -11,7 +11,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starlens.functions.money import money_units, to_double, units_to_money
 from starlens.operators.lookup import bounded_broadcast
@@ -295,12 +294,3 @@ def measure_summary(star: StarTables) -> DataFrame:
     ]
     return agg.select(F.explode(F.array(*entries)).alias("r")).select("r.*")
 
-
-SCHEMA_REPORT_TYPE = T.StructType(
-    [
-        T.StructField("table_name", T.StringType()),
-        T.StructField("ordinal", T.IntegerType()),
-        T.StructField("column_name", T.StringType()),
-        T.StructField("data_type", T.StringType()),
-    ]
-)

@@ -36,7 +36,3 @@ def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` under the shared root."""
     return os.path.join(shared_root(spark), "starlens", job, uuid.uuid4().hex)
 
-
-def stable_dir(spark: SparkSession, job: str, name: str) -> str:
-    """A folder that stays the same between runs (stream checkpoints, stored models)."""
-    return os.path.join(shared_root(spark), "starlens", job, name)
