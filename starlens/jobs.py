@@ -1,6 +1,6 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the star tables.
 
-These are the entry points a scheduler or notebook calls. Each reads the tables it needs
+These are the entry points a scheduler or an interactive session calls. Each reads the tables it needs
 lazily with their declared schemas and returns a DataFrame; nothing is collected.
 """
 
