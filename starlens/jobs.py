@@ -250,6 +250,7 @@ def incremental_sales_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     table, checkpoint = _stream_run(spark, "incremental_sales_ingest")
     stream_ingest.run_ingest(sales_stream(spark, table_path(tables_dir, "fact_internet_sales")), table, checkpoint)
     columns = snake_case_names(STAR_SCHEMAS["fact_internet_sales"].fieldNames())
+    stream_ingest.compact(spark, table, columns)
     return stream_ingest.read_table(spark, table, columns)
 
 

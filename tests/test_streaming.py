@@ -32,7 +32,7 @@ def _split_fact(spark, folder, parts):
 
 
 def _feed(paths, landing):
-    """Move the first files of each chunk into the landing folder (simulating arrival)."""
+    """Link each chunk's files into the landing folder, as if they had just arrived."""
     for p in paths:
         for name in os.listdir(p):
             if name.endswith(".parquet"):
@@ -48,9 +48,11 @@ def test_ingest_resumes_without_loss_or_doubling(spark):
 
     _feed(paths[:2], landing)
     ingest.run_ingest(sales_stream(spark, landing, max_files_per_trigger=1), table, cp)
+    first = ingest.compact(spark, table, FACT_COLUMNS)
     _feed(paths[2:], landing)
     ingest.run_ingest(sales_stream(spark, landing, max_files_per_trigger=1), table, cp)
     merged = ingest.read_table(spark, table, FACT_COLUMNS)
+    assert ingest.latest_snapshot(spark, table)[1] == first
 
     fact = load_star(spark, folder).sales
     expected = ingest.latest_revision(fact.distinct())
@@ -58,6 +60,11 @@ def test_ingest_resumes_without_loss_or_doubling(spark):
     assert merged.exceptAll(expected).count() == 0
     keys = merged.groupBy("sales_order_number", "sales_order_line_number").count()
     assert keys.where("count > 1").count() == 0
+    second = ingest.compact(spark, table, FACT_COLUMNS)
+    assert second != first
+    compacted = ingest.read_table(spark, table, FACT_COLUMNS)
+    assert compacted.count() == expected.count()
+    assert compacted.exceptAll(expected).count() == 0
 
 
 def test_running_totals_restart_equals_batch(spark):
