@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starlens.ml import dataset as ml_dataset
 from starlens.ml import workflow
-from starlens.plans import approximate, hierarchy, quality, reports, wide
+from starlens.plans import approximate, hierarchy, quality, reports, segments, wide
 from starlens.sources import csv_files, ingest
 from starlens.sources.schemas import STAR_SCHEMAS
 from starlens.sources.tables import load_raw, load_star, read_table
@@ -87,6 +87,18 @@ def sales_business_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.sales_business_report(load_star(spark, tables_dir))
 
 
+def monthly_sales_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segments.monthly_sales_trend(load_star(spark, tables_dir))
+
+
+def customer_segment_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segments.customer_segment_sales(load_star(spark, tables_dir))
+
+
+def product_version_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segments.product_version_sales(load_star(spark, tables_dir))
+
+
 def product_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hierarchy.product_hierarchy(load_star(spark, tables_dir))
 

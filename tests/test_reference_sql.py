@@ -11,7 +11,8 @@ from tests.oracle import assert_same_rows, duckdb_rows
 ORDERED = {
     "product_sales_profit", "top_products", "category_sales_profit", "subcategory_sales_profit",
     "territory_sales", "income_sales", "occupation_sales", "income_category_sales",
-    "territory_yearly_sales", "sales_preview", "measure_summary",
+    "territory_yearly_sales", "sales_preview", "measure_summary", "monthly_sales_trend",
+    "customer_segment_sales", "product_version_sales",
 }
 
 SQL = reference_sql()
