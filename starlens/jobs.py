@@ -276,10 +276,10 @@ def streaming_territory_sales(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def streaming_product_sales_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
     star = load_star(spark, tables_dir)
-    result, checkpoint = _stream_run(spark, "streaming_product_sales_profit")
+    table, checkpoint = _stream_run(spark, "streaming_product_sales_profit")
     stream = sales_stream(spark, table_path(tables_dir, "fact_internet_sales"))
-    running.run_totals(running.product_totals(stream, star.product), result, checkpoint)
-    return running.read_totals(spark, result)
+    running.run_product_key_totals(stream, table, checkpoint)
+    return running.read_product_sales(spark, table, star.product)
 
 
 def streaming_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,25 +1,16 @@
 """Merging streamed order lines into a sales table keyed by order number and line.
 
-Every micro-batch is reduced to the highest revision per (order, line) and written, keyed
-by its batch id, under the table's ``updates`` folder; a replayed batch overwrites exactly its
-own folder, so restarts neither lose nor repeat lines. Per key, the row with the highest
-revision wins. The merge is order-independent, so a late lower revision never replaces a
-higher one, and repeated lines (exact copies) change nothing.
-
-``compact`` merges the latest snapshot with the newer updates into a new snapshot folder and
-then appends one row to the ``compactions`` log. Readers take the newest logged snapshot plus
-the updates after it, so a compaction that dies half-way is simply never seen. Nothing is
-ever deleted.
+Every micro-batch is reduced to the highest revision per (order, line) and stored under its
+batch id (see ``keyed_store``). Per key, the row with the highest revision wins, whatever the
+arrival order, so a late lower revision never replaces a higher one, and repeated lines
+(exact copies) change nothing.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from starlens.streaming import keyed_store
 
 KEY = ("sales_order_number", "sales_order_line_number")
 REVISION = "revision_number"
@@ -27,19 +18,16 @@ REVISION = "revision_number"
 
 def latest_revision(df: DataFrame) -> DataFrame:
     """One row per (order, line): the one with the highest revision (copies are identical)."""
-    cols = df.columns
-    best = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(REVISION)).alias("_row")
-    return df.groupBy(*KEY).agg(best).select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+    return keyed_store.newest(df, KEY, REVISION, df.columns)
 
 
 def updates_path(table: str) -> str:
-    return os.path.join(table, "updates")
+    return keyed_store.updates_path(table)
 
 
 def _write_batch(table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = os.path.join(updates_path(table), f"batch={batch_id}")
-        latest_revision(batch).write.mode("overwrite").parquet(target)
+        keyed_store.write_batch(table, latest_revision(batch), batch_id)
 
     return write
 
@@ -54,62 +42,18 @@ def run_ingest(stream: DataFrame, table: str, checkpoint: str, once: bool = True
     return query
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def latest_snapshot(spark: SparkSession, table: str) -> tuple[int, str] | None:
-    """(last batch folded in, folder) of the newest completed snapshot, if any."""
-    log = _read_or_none(spark, os.path.join(table, "compactions"))
-    if log is None:
-        return None
-    row = log.orderBy(F.desc("upto")).limit(1).first()
-    return (row["upto"], row["path"]) if row else None
-
-
-def _parts(spark: SparkSession, table: str, columns: list[str], upto: int | None = None) -> DataFrame | None:
-    snapshot = latest_snapshot(spark, table)
-    updates = _read_or_none(spark, updates_path(table))
-    parts = []
-    if snapshot is not None:
-        parts.append(spark.read.parquet(snapshot[1]).select(*columns))
-    if updates is not None:
-        if snapshot is not None:
-            updates = updates.where(F.col("batch") > snapshot[0])
-        if upto is not None:
-            updates = updates.where(F.col("batch") <= upto)
-        parts.append(updates.select(*columns))
-    if not parts:
-        return None
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
-    return merged
+    return keyed_store.latest_snapshot(spark, table)
 
 
 def read_table(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
     """The merged table: the highest revision per (order, line), snapshot plus newer updates."""
-    parts = _parts(spark, table, columns)
-    if parts is None:
+    rows = keyed_store.stored_rows(spark, table, columns)
+    if rows is None:
         raise FileNotFoundError(f"{table} holds no merged rows yet")
-    return latest_revision(parts)
+    return keyed_store.newest(rows, KEY, REVISION, columns)
 
 
 def compact(spark: SparkSession, table: str, columns: list[str]) -> str | None:
-    """Fold every stored update into a new snapshot and log it; returns its folder."""
-    updates = _read_or_none(spark, updates_path(table))
-    if updates is None:
-        return None
-    upto = updates.agg(F.max("batch")).first()[0]
-    current = latest_snapshot(spark, table)
-    if current is not None and current[0] >= upto:
-        return current[1]
-    folder = os.path.join(table, "snapshots", f"upto={upto}-{uuid.uuid4().hex}")
-    latest_revision(_parts(spark, table, columns, upto)).write.parquet(folder)
-    spark.createDataFrame([(upto, folder)], "upto bigint, path string").write.mode("append").parquet(
-        os.path.join(table, "compactions")
-    )
-    return folder
+    """Fold every stored update into a new logged snapshot; returns its folder."""
+    return keyed_store.compact(spark, table, KEY, REVISION, columns)

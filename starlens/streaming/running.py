@@ -14,8 +14,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.functions.money import money, profit, to_double
+from starlens.functions.money import money, money_units, profit, profit_units, to_double, units_to_money
 from starlens.operators.lookup import dimension_rows
+from starlens.streaming import keyed_store
 
 
 def territory_totals(stream: DataFrame, territory: DataFrame) -> DataFrame:
@@ -30,7 +31,11 @@ def territory_totals(stream: DataFrame, territory: DataFrame) -> DataFrame:
 
 
 def product_totals(stream: DataFrame, product: DataFrame) -> DataFrame:
-    """Running sales and profit per product name as stored (NULL for missing names)."""
+    """Running sales and profit per product name, joining each micro-batch to the products.
+
+    Simple, but every micro-batch reads the product dimension; ``run_product_key_totals``
+    keeps per-key state instead and looks names up only when the result is read.
+    """
     names = dimension_rows(product, "product_key", ["english_product_name"])
     return (
         stream.select("product_key", "sales_amount", "total_product_cost")
@@ -83,3 +88,52 @@ def run_totals(totals: DataFrame, result_path: str, checkpoint: str, once: bool
 
 def read_totals(spark: SparkSession, result_path: str) -> DataFrame:
     return spark.read.parquet(result_path)
+
+
+# --- running totals per product key, names looked up on read --------------------------------
+
+PRODUCT_KEY_COLUMNS = ["product_key", "sales_units", "profit_units"]
+
+
+def product_key_totals(stream: DataFrame) -> DataFrame:
+    """Running exact totals per product key (ten-thousandths), kept in the state store."""
+    return stream.groupBy("product_key").agg(
+        F.sum(money_units("sales_amount")).alias("sales_units"),
+        F.sum(profit_units()).alias("profit_units"),
+    )
+
+
+def run_product_key_totals(stream: DataFrame, table: str, checkpoint: str, once: bool = True):
+    """Maintain per-key totals; each micro-batch stores only the keys whose totals changed.
+
+    Update mode hands every micro-batch the new running totals of the keys it touched; they are
+    written under the batch id, so the newest row per key is its current total.
+    """
+    writer = (
+        product_key_totals(stream).writeStream.outputMode("update")
+        .foreachBatch(lambda batch, batch_id: keyed_store.write_batch(table, batch, batch_id))
+        .option("checkpointLocation", checkpoint)
+    )
+    writer = writer.trigger(availableNow=True) if once else writer
+    query = writer.start()
+    if once:
+        query.awaitTermination()
+        keyed_store.compact(stream.sparkSession, table, ["product_key"], keyed_store.BATCH, PRODUCT_KEY_COLUMNS)
+    return query
+
+
+def read_product_sales(spark: SparkSession, table: str, product: DataFrame) -> DataFrame:
+    """Current sales and profit per product name from the stored per-key totals."""
+    rows = keyed_store.stored_rows(spark, table, PRODUCT_KEY_COLUMNS)
+    if rows is None:
+        raise FileNotFoundError(f"{table} holds no totals yet")
+    per_key = keyed_store.newest(rows, ["product_key"], keyed_store.BATCH, PRODUCT_KEY_COLUMNS)
+    names = dimension_rows(product, "product_key", ["english_product_name"])
+    return (
+        per_key.join(names, "product_key", "left")
+        .groupBy("english_product_name")
+        .agg(
+            to_double(F.sum(units_to_money(F.col("sales_units")))).alias("total_sales"),
+            to_double(F.sum(units_to_money(F.col("profit_units")))).alias("profit_margin"),
+        )
+    )

@@ -95,3 +95,22 @@ def test_late_lines_land_on_their_own_day(spark):
     want = running.as_doubles(running.daily_totals(star.sales))
     assert got.count() == want.count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_product_key_totals_restart_equal_batch_report(spark):
+    from starlens.plans import reports
+
+    folder = tables("odd")
+    star = load_star(spark, folder)
+    paths = _split_fact(spark, folder, 3)
+    landing = tempfile.mkdtemp(prefix="starlens-landing-")
+    work = tempfile.mkdtemp(prefix="starlens-product-")
+    table, cp = os.path.join(work, "table"), os.path.join(work, "cp")
+    _feed(paths[:2], landing)
+    running.run_product_key_totals(sales_stream(spark, landing, max_files_per_trigger=1), table, cp)
+    _feed(paths[2:], landing)
+    running.run_product_key_totals(sales_stream(spark, landing, max_files_per_trigger=1), table, cp)
+    got = running.read_product_sales(spark, table, star.product)
+    want = reports.product_sales_profit(star)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
