@@ -99,6 +99,14 @@ def product_version_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.product_version_sales(load_star(spark, tables_dir))
 
 
+def discount_effect_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segments.discount_effect_sales(load_star(spark, tables_dir))
+
+
+def ship_delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segments.ship_delay_report(load_star(spark, tables_dir))
+
+
 def product_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hierarchy.product_hierarchy(load_star(spark, tables_dir))
 

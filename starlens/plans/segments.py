@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlens.functions.money import to_double
+from starlens.functions.money import money_units, profit_units, to_double, units_to_money
 from starlens.operators.lookup import dimension_rows
 from starlens.plans.reports import totals_by
 from starlens.sources.tables import StarTables
@@ -142,3 +142,68 @@ def product_version_sales(star: StarTables) -> DataFrame:
         )
         .orderBy(F.desc_nulls_last("total_sales"), F.asc_nulls_last("product_alternate_key"))
     )
+
+
+def discount_effect_sales(star: StarTables) -> DataFrame:
+    """Volume, revenue and profit per (promotion, unit-price discount), to judge discounts.
+
+    Columns: promotion_key, unit_price_discount_pct, sale_count, order_quantity (sum),
+    extended_amount (list value before discount), discount_amount, total_sales, profit_margin
+    and margin_pct (profit as a percentage of sales, two decimals, NULL when sales are 0 or NULL).
+    A single aggregate over the fact, with exact money sums.
+    """
+    keys = ["promotion_key", "unit_price_discount_pct"]
+    agg = star.sales.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("sale_count"),
+        F.sum(F.col("order_quantity").cast("bigint")).alias("order_quantity"),
+        units_to_money(F.sum(money_units("extended_amount"))).alias("_ext"),
+        units_to_money(F.sum(money_units("discount_amount"))).alias("_disc"),
+        units_to_money(F.sum(money_units("sales_amount"))).alias(_S),
+        units_to_money(F.sum(profit_units())).alias(_P),
+    )
+    sales, prof = to_double(F.col(_S)), to_double(F.col(_P))
+    margin = F.when(sales != 0, F.round(F.lit(100.0) * prof / sales, 2))
+    return agg.select(
+        *keys,
+        F.col("sale_count").cast("bigint").alias("sale_count"),
+        "order_quantity",
+        to_double(F.col("_ext")).alias("extended_amount"),
+        to_double(F.col("_disc")).alias("discount_amount"),
+        sales.alias("total_sales"),
+        prof.alias("profit_margin"),
+        margin.alias("margin_pct"),
+    ).orderBy(F.asc_nulls_last("promotion_key"), F.asc_nulls_last("unit_price_discount_pct"))
+
+
+def ship_delay_report(star: StarTables) -> DataFrame:
+    """Days from order to shipment per (order year, territory group), with late shipments.
+
+    ``avg_days_to_ship`` and ``max_days_to_ship`` count whole days between the order and ship
+    timestamps over lines with both known; ``late_count`` counts lines shipped after their due
+    date. The order year comes from the order timestamp, so lines with unknown date keys still
+    count. Pre-aggregated per territory key before the (broadcast) territory lookup.
+    """
+    days = F.datediff(F.to_date("ship_date"), F.to_date("order_date"))
+    per_key = star.sales.groupBy(F.year("order_date").alias("order_year"), "sales_territory_key").agg(
+        F.count(F.lit(1)).alias("sale_count"),
+        F.count(days).alias("_shipped"),
+        F.sum(days.cast("bigint")).alias("_days"),
+        F.max(days).alias("_max"),
+        F.count_if(F.col("ship_date") > F.col("due_date")).alias("_late"),
+    )
+    groups = dimension_rows(star.territory, "sales_territory_key", ["sales_territory_group"], small=True)
+    out = per_key.join(groups, "sales_territory_key", "left").groupBy("order_year", "sales_territory_group").agg(
+        F.sum("sale_count").alias("sale_count"),
+        F.sum("_shipped").alias("_shipped"),
+        F.sum("_days").alias("_days"),
+        F.max("_max").alias("max_days_to_ship"),
+        F.sum("_late").alias("late_count"),
+    )
+    return out.select(
+        "order_year",
+        "sales_territory_group",
+        F.col("sale_count").cast("bigint").alias("sale_count"),
+        F.round(F.try_divide(F.col("_days").cast("double"), F.col("_shipped").cast("double")), 4).alias("avg_days_to_ship"),
+        F.col("max_days_to_ship").cast("int").alias("max_days_to_ship"),
+        F.col("late_count").cast("bigint").alias("late_count"),
+    ).orderBy(F.asc_nulls_last("order_year"), F.asc_nulls_last("sales_territory_group"))

@@ -12,7 +12,7 @@ ORDERED = {
     "product_sales_profit", "top_products", "category_sales_profit", "subcategory_sales_profit",
     "territory_sales", "income_sales", "occupation_sales", "income_category_sales",
     "territory_yearly_sales", "sales_preview", "measure_summary", "monthly_sales_trend",
-    "customer_segment_sales", "product_version_sales",
+    "customer_segment_sales", "product_version_sales", "discount_effect_sales", "ship_delay_report",
 }
 
 SQL = reference_sql()
