@@ -16,6 +16,7 @@ from starlens.functions.money import money_units, to_double, units_to_money
 from starlens.operators.lookup import bounded_broadcast
 from starlens.sources.schemas import DECLARED_KEYS, DIMENSION_KEYS, FACT_FOREIGN_KEYS, SALE_ID
 from starlens.sources.tables import StarTables
+from starlens.storage import materialize
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -205,7 +206,9 @@ def _multiplicities(dim: DataFrame, key: str, alias: str) -> DataFrame:
         F.col(key).alias(alias), row_fingerprint(dim.columns).alias("_h")
     ).agg(F.count(F.lit(1)).alias(f"{alias}_n"))
     crowded = groups.groupBy(alias).agg(F.sum(f"{alias}_n").alias("_total")).where(F.col("_total") > 1)
-    return bounded_broadcast(groups.join(crowded.select(alias), alias).select(alias, f"{alias}_n"))
+    # Computed once: the size check and the audit's join then read the stored result.
+    found = materialize(groups.join(crowded.select(alias), alias).select(alias, f"{alias}_n"))
+    return bounded_broadcast(found)
 
 
 def post_join_audit(star: StarTables) -> DataFrame:

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -36,3 +36,16 @@ def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` under the shared root."""
     return os.path.join(shared_root(spark), "starlens", job, uuid.uuid4().hex)
 
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for small intermediate results that are both size-checked and reused, so the work
+    behind them is not repeated; a lost executor reads the checkpoint instead of recomputing.
+    """
+    spark = df.sparkSession
+    root = shared_root(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
+    return df.checkpoint(eager=True)
