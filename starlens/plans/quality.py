@@ -270,30 +270,37 @@ def post_join_audit(star: StarTables) -> DataFrame:
 def measure_summary(star: StarTables) -> DataFrame:
     """Count, mean, sample standard deviation, minimum and maximum of five sale measures.
 
-    One scan, one global aggregate. Means are exact sums over counts; statistics are numbers.
+    One scan, one global aggregate. The sums of values and of squares are exact decimals, so
+    mean and deviation come out bit-for-bit the same however the rows are partitioned:
+    mean = S1 / n and stddev = sqrt((S2 - S1 * S1 / n) / (n - 1)), evaluated in doubles.
     """
     measures = ["order_quantity", "unit_price", "sales_amount", "tax_amt", "freight"]
     aggs = []
     for m in measures:
-        exact = F.col(m).cast("decimal(38,4)") if m != "order_quantity" else F.col(m).cast("decimal(38,0)")
+        exact = F.col(m).cast("decimal(18,0)") if m == "order_quantity" else F.col(m).cast("decimal(18,4)")
         aggs += [
             F.count(m).alias(f"{m}__n"),
-            to_double(F.sum(exact)).alias(f"{m}__sum"),
-            F.stddev_samp(F.col(m).cast("double")).alias(f"{m}__sd"),
+            to_double(F.sum(exact)).alias(f"{m}__s1"),
+            to_double(F.sum(exact * exact)).alias(f"{m}__s2"),
             F.min(m).cast("double").alias(f"{m}__min"),
             F.max(m).cast("double").alias(f"{m}__max"),
         ]
     agg = star.sales.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(m).alias("measure"),
-            F.col(f"{m}__n").cast("bigint").alias("non_null_count"),
-            F.try_divide(F.col(f"{m}__sum"), F.col(f"{m}__n").cast("double")).alias("mean"),
-            F.col(f"{m}__sd").alias("stddev"),
-            F.col(f"{m}__min").alias("min"),
-            F.col(f"{m}__max").alias("max"),
+    entries = []
+    for m in measures:
+        n = F.col(f"{m}__n").cast("double")
+        s1, s2 = F.col(f"{m}__s1"), F.col(f"{m}__s2")
+        variance = (s2 - s1 * s1 / n) / (n - F.lit(1.0))
+        stddev = F.when(F.col(f"{m}__n") >= 2, F.sqrt(F.greatest(variance, F.lit(0.0))))
+        entries.append(
+            F.struct(
+                F.lit(m).alias("measure"),
+                F.col(f"{m}__n").cast("bigint").alias("non_null_count"),
+                F.try_divide(s1, n).alias("mean"),
+                stddev.alias("stddev"),
+                F.col(f"{m}__min").alias("min"),
+                F.col(f"{m}__max").alias("max"),
+            )
         )
-        for m in measures
-    ]
     return agg.select(F.explode(F.array(*entries)).alias("r")).select("r.*")
 

@@ -1,15 +1,19 @@
--- Count, mean, sample standard deviation, minimum and maximum of five sale measures.
-SELECT measure, non_null_count, mean, stddev, min, max FROM (
-  SELECT 1 AS o, 'order_quantity' AS measure, count(OrderQuantity) AS non_null_count,
-         CAST(sum(CAST(OrderQuantity AS DECIMAL(38,0))) AS DOUBLE) / count(OrderQuantity) AS mean,
-         stddev_samp(CAST(OrderQuantity AS DOUBLE)) AS stddev, CAST(min(OrderQuantity) AS DOUBLE) AS min, CAST(max(OrderQuantity) AS DOUBLE) AS max
-  FROM fact_internet_sales
-  UNION ALL SELECT 2, 'unit_price', count(UnitPrice), CAST(sum(CAST(UnitPrice AS DECIMAL(38,4))) AS DOUBLE) / count(UnitPrice),
-         stddev_samp(UnitPrice), min(UnitPrice), max(UnitPrice) FROM fact_internet_sales
-  UNION ALL SELECT 3, 'sales_amount', count(SalesAmount), CAST(sum(CAST(SalesAmount AS DECIMAL(38,4))) AS DOUBLE) / count(SalesAmount),
-         stddev_samp(SalesAmount), min(SalesAmount), max(SalesAmount) FROM fact_internet_sales
-  UNION ALL SELECT 4, 'tax_amt', count(TaxAmt), CAST(sum(CAST(TaxAmt AS DECIMAL(38,4))) AS DOUBLE) / count(TaxAmt),
-         stddev_samp(TaxAmt), min(TaxAmt), max(TaxAmt) FROM fact_internet_sales
-  UNION ALL SELECT 5, 'freight', count(Freight), CAST(sum(CAST(Freight AS DECIMAL(38,4))) AS DOUBLE) / count(Freight),
-         stddev_samp(Freight), min(Freight), max(Freight) FROM fact_internet_sales
-) ORDER BY o
+-- Count, mean, sample standard deviation, minimum and maximum of five sale measures,
+-- from exact sums of values and squares.
+WITH v AS (
+  SELECT 1 AS o, 'order_quantity' AS measure, CAST(OrderQuantity AS DECIMAL(18,0)) AS x, CAST(OrderQuantity AS DOUBLE) AS d FROM fact_internet_sales
+  UNION ALL SELECT 2, 'unit_price', CAST(UnitPrice AS DECIMAL(18,4)), UnitPrice FROM fact_internet_sales
+  UNION ALL SELECT 3, 'sales_amount', CAST(SalesAmount AS DECIMAL(18,4)), SalesAmount FROM fact_internet_sales
+  UNION ALL SELECT 4, 'tax_amt', CAST(TaxAmt AS DECIMAL(18,4)), TaxAmt FROM fact_internet_sales
+  UNION ALL SELECT 5, 'freight', CAST(Freight AS DECIMAL(18,4)), Freight FROM fact_internet_sales
+),
+a AS (
+  SELECT o, measure, count(x) AS n, CAST(SUM(x) AS DOUBLE) AS s1, CAST(SUM(x * x) AS DOUBLE) AS s2,
+         min(d) AS mn, max(d) AS mx
+  FROM v GROUP BY o, measure
+)
+SELECT measure, n AS non_null_count,
+       CASE WHEN n > 0 THEN s1 / CAST(n AS DOUBLE) END AS mean,
+       CASE WHEN n >= 2 THEN sqrt(greatest((s2 - s1 * s1 / CAST(n AS DOUBLE)) / (CAST(n AS DOUBLE) - 1.0), 0.0)) END AS stddev,
+       mn AS min, mx AS max
+FROM a ORDER BY o
