@@ -26,11 +26,6 @@ def profit(sales: str = "sales_amount", cost: str = "total_product_cost") -> Col
     return money(sales) - money(cost)
 
 
-def exact_sum(expr: Column) -> Column:
-    """Sum of a decimal expression (NULLs ignored, NULL if none is non-NULL)."""
-    return F.sum(expr)
-
-
 def to_double(expr: Column) -> Column:
     return expr.cast("double")
 

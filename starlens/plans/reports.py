@@ -6,7 +6,8 @@ that holds a large share of all sales is collapsed inside each map task, so no j
 shuffle partition ever carries its raw rows, and the big fact table is scanned once with
 only the columns a report needs.
 
-Totals are exact decimal sums (see ``starlens.functions.money``) returned as doubles.
+Totals are exact: per-key sums add 64-bit integers of ten-thousandths and later levels add
+decimals (see ``starlens.functions.money``); results are returned as doubles.
 ``profit_margin`` is an amount: the sum of ``sales_amount - total_product_cost`` over rows
 where both are known, so it differs from total sales minus total cost when costs are NULL.
 """
