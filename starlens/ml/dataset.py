@@ -42,16 +42,16 @@ def labeled_dataset(star: StarTables) -> DataFrame:
     """
     products = dimension_rows(star.product, "product_key", ["product_subcategory_key"])
     subcategories = dimension_rows(
-        star.subcategory, "product_subcategory_key", ["product_category_key"], small=True
+        star.subcategory, "product_subcategory_key", ["product_category_key"]
     )
-    categories = dimension_rows(star.category, "product_category_key", [CATEGORY], small=True)
+    categories = dimension_rows(star.category, "product_category_key", [CATEGORY])
     product_side = (
         products.join(subcategories, "product_subcategory_key", "left")
         .join(categories, "product_category_key", "left")
         .select("product_key", CATEGORY)
     )
     territories = dimension_rows(
-        star.territory, "sales_territory_key", ["sales_territory_group"], small=True
+        star.territory, "sales_territory_key", ["sales_territory_group"]
     )
     return (
         star.sales.join(product_side, "product_key")

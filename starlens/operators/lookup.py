@@ -4,10 +4,11 @@ Fact tables are joined to dimensions by key. Two rules keep this cheap at scale:
 
 * Only the columns a query needs are taken from a dimension, and its rows are de-duplicated
   on exactly those columns, so repeated dimension rows never repeat a sale.
-* A dimension is broadcast only after a bounded row count proves it small
-  (``limit(n + 1).count()`` never reads more than ``n + 1`` rows per partition). Larger
-  dimensions are left to Spark's planner: a shuffled sort-merge join, which adaptive query
-  execution may still turn into a broadcast or split for skew at run time.
+* A dimension is broadcast only after a bounded row count of the stored table proves it
+  small. The count needs no column values (Parquet row counts suffice) and stops after
+  ``n + 1`` rows per partition, so the check stays cheap on huge tables. Larger dimensions are
+  hash-partitioned on the join key once and joined by sort-merge, where adaptive query
+  execution can still split a skewed key's partition at run time.
 """
 
 from __future__ import annotations
@@ -35,25 +36,40 @@ def dimension_rows(
     dim: DataFrame,
     key: str | Sequence[str],
     attributes: Sequence[str] = (),
-    small: bool = False,
     rename: dict[str, str] | None = None,
+    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Distinct ``(key, *attributes)`` rows of a dimension, ready to join on ``key``.
 
-    ``small`` asks for a size-checked broadcast; use it for dimensions that do not grow
-    with the facts (territories, dates, categories, subcategories).
+    Broadcast when the stored dimension is proven to hold at most ``max_broadcast_rows``
+    rows; otherwise hash-partitioned on the key, so the de-duplication needs no shuffle of
+    its own and the rows arrive already partitioned for the sort-merge join that follows.
     """
     keys = [key] if isinstance(key, str) else list(key)
     names = [(rename or {}).get(c, c) for c in keys]
     cols = [F.col(c).alias((rename or {}).get(c, c)) for c in [*keys, *attributes]]
     projected = dim.select(*cols)
-    if small:
-        return bounded_broadcast(projected.distinct())
-    # Hash-partition on the join key first: the de-duplication then needs no shuffle of its
-    # own, and the rows arrive already partitioned for the sort-merge join that follows.
+    if has_at_most(dim, max_broadcast_rows):
+        return F.broadcast(projected.distinct())
     return projected.repartition(*names).distinct()
 
 
+def lookup_for_few(
+    rows: DataFrame,
+    dim: DataFrame,
+    key: str,
+    attributes: Sequence[str],
+) -> DataFrame:
+    """Left-join dimension attributes onto ``rows``, a result already bounded in size.
+
+    Only the dimension rows whose key occurs in ``rows`` are kept (a broadcast semi-join on
+    the dimension scan), so a handful of rows never makes a large dimension shuffle.
+    """
+    wanted = F.broadcast(rows.select(key).where(F.col(key).isNotNull()).distinct())
+    found = dim.select(key, *attributes).join(wanted, key, "left_semi").distinct()
+    return rows.join(found, key, "left")
+
+
 def left_lookup(
     facts: DataFrame,
     dim: DataFrame,

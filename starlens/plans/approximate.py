@@ -22,7 +22,7 @@ QUANTILE_ACCURACY = 10_000
 
 
 def _with_territory_group(star: StarTables) -> DataFrame:
-    groups = dimension_rows(star.territory, "sales_territory_key", ["sales_territory_group"], small=True)
+    groups = dimension_rows(star.territory, "sales_territory_key", ["sales_territory_group"])
     return star.sales.select("sales_territory_key", "customer_key").join(
         groups, "sales_territory_key", "left"
     )
@@ -65,10 +65,10 @@ def approx_sales_quantiles_by_category(star: StarTables) -> DataFrame:
     """
     products = star.product.select("product_key", "product_subcategory_key")
     subcategories = dimension_rows(
-        star.subcategory, "product_subcategory_key", ["product_category_key"], small=True
+        star.subcategory, "product_subcategory_key", ["product_category_key"]
     )
     categories = dimension_rows(
-        star.category, "product_category_key", ["english_product_category_name"], small=True
+        star.category, "product_category_key", ["english_product_category_name"]
     )
     reached = (
         products.join(subcategories, "product_subcategory_key")

@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from starlens.functions.money import money_units, profit, profit_units, to_double, units_to_money
 from starlens.functions.patterns import DEFAULT_FAMILY_PATTERNS, like_any
-from starlens.operators.lookup import dimension_rows
+from starlens.operators.lookup import bounded_broadcast, dimension_rows, lookup_for_few
 from starlens.plans.hierarchy import product_category, product_hierarchy
 from starlens.sources.tables import StarTables
+from starlens.storage import materialize
 
 _S, _P = "_sales", "_profit"
 
@@ -105,10 +106,10 @@ def category_sales_profit(star: StarTables, per_product: DataFrame | None = None
     per_product = per_product if per_product is not None else totals_by(star.sales, ["product_key"])
     products = star.product.select("product_key", "product_subcategory_key")
     subcategories = dimension_rows(
-        star.subcategory, "product_subcategory_key", ["product_category_key"], small=True
+        star.subcategory, "product_subcategory_key", ["product_category_key"]
     )
     categories = dimension_rows(
-        star.category, "product_category_key", ["english_product_category_name"], small=True
+        star.category, "product_category_key", ["english_product_category_name"]
     )
     reached = (
         per_product.join(products, "product_key")
@@ -124,7 +125,7 @@ def subcategory_sales_profit(star: StarTables, per_product: DataFrame | None = N
     per_product = per_product if per_product is not None else totals_by(star.sales, ["product_key"])
     products = star.product.select("product_key", "product_subcategory_key")
     subcategories = dimension_rows(
-        star.subcategory, "product_subcategory_key", ["english_product_subcategory_name"], small=True
+        star.subcategory, "product_subcategory_key", ["english_product_subcategory_name"]
     )
     reached = per_product.join(products, "product_key").join(subcategories, "product_subcategory_key")
     out = _regroup(reached, ["english_product_subcategory_name"])
@@ -135,7 +136,7 @@ def territory_sales(star: StarTables, per_key: DataFrame | None = None) -> DataF
     """Sales per territory group; NULL or unknown territories form the NULL group."""
     if per_key is None:
         per_key = totals_by(star.sales, ["sales_territory_key"], with_profit=False)
-    groups = dimension_rows(star.territory, "sales_territory_key", ["sales_territory_group"], small=True)
+    groups = dimension_rows(star.territory, "sales_territory_key", ["sales_territory_group"])
     out = _regroup(per_key.join(groups, "sales_territory_key", "left"), ["sales_territory_group"], False)
     return _by_sales_desc(out, "sales_territory_group")
 
@@ -238,8 +239,8 @@ def sales_profit_points(star: StarTables) -> DataFrame:
 def territory_yearly_sales(star: StarTables) -> DataFrame:
     """Sales and line counts per (calendar year of the order, territory group)."""
     per_key = totals_by(star.sales, ["order_date_key", "sales_territory_key"], with_profit=False)
-    years = dimension_rows(star.date, "date_key", ["calendar_year"], small=True)
-    groups = dimension_rows(star.territory, "sales_territory_key", ["sales_territory_group"], small=True)
+    years = dimension_rows(star.date, "date_key", ["calendar_year"])
+    groups = dimension_rows(star.territory, "sales_territory_key", ["sales_territory_group"])
     joined = per_key.join(years, per_key["order_date_key"] == years["date_key"], "left").join(
         groups, "sales_territory_key", "left"
     )
@@ -256,11 +257,14 @@ def product_family_sales(
 ) -> DataFrame:
     """The sales of products whose names match any LIKE pattern, one row per sale.
 
-    The (small) set of matching product keys is found first and semi-joined to the facts,
-    so the fact table is filtered without a full lookup of every sale's name.
+    The matching products are found first; when that set is proven small it is broadcast, so
+    the fact table is filtered inside each scan task without being shuffled.
     """
-    names = dimension_rows(star.product, "product_key", ["english_product_name"])
-    family = names.where(like_any("english_product_name", patterns))
+    family = bounded_broadcast(
+        star.product.select("product_key", "english_product_name")
+        .where(like_any("english_product_name", patterns))
+        .distinct()
+    )
     return star.sales.select(
         "sales_order_number", "sales_order_line_number", "revision_number", "product_key",
         "sales_amount",
@@ -272,7 +276,7 @@ def product_family_sales(
 
 def sales_missing_product(star: StarTables) -> DataFrame:
     """Sales whose product key is NULL or matches no product (an anti-join)."""
-    keys = star.product.select("product_key").where(F.col("product_key").isNotNull())
+    keys = dimension_rows(star.product, "product_key")
     cols = ["sales_order_number", "sales_order_line_number", "revision_number", "product_key",
             "order_date_key", "sales_amount"]
     return star.sales.select(*cols).join(keys, "product_key", "left_anti").select(*cols)
@@ -281,20 +285,19 @@ def sales_missing_product(star: StarTables) -> DataFrame:
 def sales_preview(star: StarTables, n: int = 10) -> DataFrame:
     """The first ``n`` denormalised sales ordered by order number, line and revision.
 
-    ``orderBy().limit()`` plans as a top-k per task, so only ``n`` rows per task are kept
-    before the lookups, which then touch just those rows.
+    ``orderBy().limit()`` plans as a top-k per task, so only ``n`` rows per task are kept.
+    Those rows are stored once, and only the dimension rows for their keys are looked up,
+    so a preview never shuffles a large dimension.
     """
     ids = ["sales_order_number", "sales_order_line_number", "revision_number"]
-    first = star.sales.select(*ids, "product_key", "customer_key", "sales_amount").orderBy(*ids).limit(n)
-    names = dimension_rows(star.product, "product_key", ["english_product_name"])
-    jobs = _customer_attribute(star, "english_occupation")
-    return (
-        first.join(names, "product_key", "left")
-        .join(jobs, "customer_key", "left")
-        .select(*ids, "product_key", "customer_key", "sales_amount", "english_product_name",
-                "english_occupation")
-        .orderBy(*ids)
+    first = materialize(
+        star.sales.select(*ids, "product_key", "customer_key", "sales_amount").orderBy(*ids).limit(n)
     )
+    named = lookup_for_few(first, star.product, "product_key", ["english_product_name"])
+    described = lookup_for_few(named, star.customer, "customer_key", ["english_occupation"])
+    return described.select(
+        *ids, "product_key", "customer_key", "sales_amount", "english_product_name", "english_occupation"
+    ).orderBy(*ids)
 
 
 def sales_business_report(star: StarTables) -> DataFrame:

@@ -29,8 +29,8 @@ def monthly_sales_trend(star: StarTables) -> DataFrame:
     rounded to two decimals, NULL when there is no previous total or it is zero.
     """
     per_key = totals_by(star.sales, ["order_date_key", "sales_territory_key"], with_profit=False)
-    months = dimension_rows(star.date, "date_key", ["calendar_year", "month_number_of_year"], small=True)
-    groups = dimension_rows(star.territory, "sales_territory_key", ["sales_territory_group"], small=True)
+    months = dimension_rows(star.date, "date_key", ["calendar_year", "month_number_of_year"])
+    groups = dimension_rows(star.territory, "sales_territory_key", ["sales_territory_group"])
     joined = per_key.join(months, per_key["order_date_key"] == months["date_key"], "left").join(
         groups, "sales_territory_key", "left"
     )
@@ -191,7 +191,7 @@ def ship_delay_report(star: StarTables) -> DataFrame:
         F.max(days).alias("_max"),
         F.count_if(F.col("ship_date") > F.col("due_date")).alias("_late"),
     )
-    groups = dimension_rows(star.territory, "sales_territory_key", ["sales_territory_group"], small=True)
+    groups = dimension_rows(star.territory, "sales_territory_key", ["sales_territory_group"])
     out = per_key.join(groups, "sales_territory_key", "left").groupBy("order_year", "sales_territory_group").agg(
         F.sum("sale_count").alias("sale_count"),
         F.sum("_shipped").alias("_shipped"),

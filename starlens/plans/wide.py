@@ -39,23 +39,21 @@ def sales_wide(star: StarTables) -> DataFrame:
         star.subcategory,
         "product_subcategory_key",
         ["english_product_subcategory_name", "product_category_key"],
-        small=True,
     )
     categories = dimension_rows(
-        star.category, "product_category_key", ["english_product_category_name"], small=True
+        star.category, "product_category_key", ["english_product_category_name"]
     )
     product_side = products.join(subcategories, "product_subcategory_key", "left").join(
         categories, "product_category_key", "left"
     )
     customers = dimension_rows(star.customer, "customer_key", ["yearly_income", "english_occupation"])
     dates = dimension_rows(
-        star.date, "date_key", ["calendar_year", "month_number_of_year"], small=True
+        star.date, "date_key", ["calendar_year", "month_number_of_year"]
     )
     territories = dimension_rows(
         star.territory,
         "sales_territory_key",
         ["sales_territory_region", "sales_territory_country", "sales_territory_group"],
-        small=True,
     )
     fact = star.sales
     wide = (

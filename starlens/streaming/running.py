@@ -21,7 +21,7 @@ from starlens.streaming import keyed_store
 
 def territory_totals(stream: DataFrame, territory: DataFrame) -> DataFrame:
     """Running sales and line count per territory group (NULL for missing territories)."""
-    groups = dimension_rows(territory, "sales_territory_key", ["sales_territory_group"], small=True)
+    groups = dimension_rows(territory, "sales_territory_key", ["sales_territory_group"])
     return (
         stream.select("sales_territory_key", "sales_amount")
         .join(groups, "sales_territory_key", "left")
