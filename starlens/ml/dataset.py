@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.operators.copies import COPY_INDEX, number_copies
-from starlens.operators.lookup import dimension_rows
+from starlens.operators.lookup import broadcast_if_small, dimension_rows
 from starlens.operators.sampling import bernoulli, hash_fold
 from starlens.sources.schemas import SALE_ID
 from starlens.sources.tables import StarTables
@@ -45,10 +45,11 @@ def labeled_dataset(star: StarTables) -> DataFrame:
         star.subcategory, "product_subcategory_key", ["product_category_key"]
     )
     categories = dimension_rows(star.category, "product_category_key", [CATEGORY])
-    product_side = (
+    product_side = broadcast_if_small(
         products.join(subcategories, "product_subcategory_key", "left")
         .join(categories, "product_category_key", "left")
-        .select("product_key", CATEGORY)
+        .select("product_key", CATEGORY),
+        star.product,
     )
     territories = dimension_rows(
         star.territory, "sales_territory_key", ["sales_territory_group"]

@@ -54,6 +54,15 @@ def dimension_rows(
     return projected.repartition(*names).distinct()
 
 
+def broadcast_if_small(derived: DataFrame, source: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast ``derived`` when the stored table it was built from is proven small.
+
+    For tables derived from one dimension by lookups into smaller ones (at most one row per
+    source row), the source's row count bounds the result.
+    """
+    return F.broadcast(derived) if has_at_most(source, max_rows) else derived
+
+
 def lookup_for_few(
     rows: DataFrame,
     dim: DataFrame,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starlens.functions.money import profit, to_double
 from starlens.operators.copies import COPY_INDEX, number_copies
-from starlens.operators.lookup import dimension_rows
+from starlens.operators.lookup import broadcast_if_small, dimension_rows
 from starlens.operators.sampling import bernoulli
 from starlens.plans.hierarchy import product_category
 from starlens.sources.schemas import SALE_ID
@@ -63,17 +63,18 @@ def approx_sales_quantiles_by_category(star: StarTables) -> DataFrame:
     Quantile sketches (Greenwald-Khanna summaries) are built per task and merged, so a
     category holding most sales never gathers its values in one place.
     """
-    products = star.product.select("product_key", "product_subcategory_key")
+    products = broadcast_if_small(star.product.select("product_key", "product_subcategory_key"), star.product)
     subcategories = dimension_rows(
         star.subcategory, "product_subcategory_key", ["product_category_key"]
     )
     categories = dimension_rows(
         star.category, "product_category_key", ["english_product_category_name"]
     )
-    reached = (
+    reached = broadcast_if_small(
         products.join(subcategories, "product_subcategory_key")
         .join(categories, "product_category_key")
-        .select("product_key", "english_product_category_name")
+        .select("product_key", "english_product_category_name"),
+        star.product,
     )
     amounts = star.sales.select("product_key", "sales_amount").where(F.col("sales_amount").isNotNull())
     q = F.percentile_approx("sales_amount", [0.5, 0.9], QUANTILE_ACCURACY)

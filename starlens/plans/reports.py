@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starlens.functions.money import money_units, profit, profit_units, to_double, units_to_money
 from starlens.functions.patterns import DEFAULT_FAMILY_PATTERNS, like_any
-from starlens.operators.lookup import bounded_broadcast, dimension_rows, lookup_for_few
+from starlens.operators.lookup import broadcast_if_small, bounded_broadcast, dimension_rows, lookup_for_few
 from starlens.plans.hierarchy import product_category, product_hierarchy
 from starlens.sources.tables import StarTables
 from starlens.storage import materialize
@@ -104,7 +104,7 @@ def revenue_share(star: StarTables, patterns: Sequence[str] = DEFAULT_FAMILY_PAT
 def category_sales_profit(star: StarTables, per_product: DataFrame | None = None) -> DataFrame:
     """Sales and profit per category, counting only sales whose product reaches a category."""
     per_product = per_product if per_product is not None else totals_by(star.sales, ["product_key"])
-    products = star.product.select("product_key", "product_subcategory_key")
+    products = broadcast_if_small(star.product.select("product_key", "product_subcategory_key"), star.product)
     subcategories = dimension_rows(
         star.subcategory, "product_subcategory_key", ["product_category_key"]
     )
@@ -123,7 +123,7 @@ def category_sales_profit(star: StarTables, per_product: DataFrame | None = None
 def subcategory_sales_profit(star: StarTables, per_product: DataFrame | None = None) -> DataFrame:
     """Sales and profit per subcategory name, counting only sales that reach a subcategory."""
     per_product = per_product if per_product is not None else totals_by(star.sales, ["product_key"])
-    products = star.product.select("product_key", "product_subcategory_key")
+    products = broadcast_if_small(star.product.select("product_key", "product_subcategory_key"), star.product)
     subcategories = dimension_rows(
         star.subcategory, "product_subcategory_key", ["english_product_subcategory_name"]
     )
@@ -200,17 +200,20 @@ def income_category_sales_as_written(star: StarTables) -> DataFrame:
     per (subcategory, category) and each total is multiplied by that count.
     """
     per_income = _income_product_totals(star)
-    subcats = star.product.select("product_key", "product_subcategory_key").distinct()
+    subcats = broadcast_if_small(
+        star.product.select("product_key", "product_subcategory_key").distinct(), star.product
+    )
     per_subcat = (
         per_income.join(subcats, "product_key", "left")
         .groupBy("yearly_income", "product_subcategory_key")
         .agg(F.sum(_S).alias(_S))
     )
-    fanout = (
+    fanout = broadcast_if_small(
         product_hierarchy(star)
         .where(F.col("product_subcategory_key").isNotNull())
         .groupBy("product_subcategory_key", "english_product_category_name")
-        .agg(F.count(F.lit(1)).alias("_copies"))
+        .agg(F.count(F.lit(1)).alias("_copies")),
+        star.product,
     )
     repeated = per_subcat.join(fanout, "product_subcategory_key", "left").select(
         "yearly_income",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlens.operators.lookup import dimension_rows
+from starlens.operators.lookup import broadcast_if_small, dimension_rows
 from starlens.sources.tables import StarTables
 
 WIDE_ATTRIBUTES = (
@@ -43,8 +43,11 @@ def sales_wide(star: StarTables) -> DataFrame:
     categories = dimension_rows(
         star.category, "product_category_key", ["english_product_category_name"]
     )
-    product_side = products.join(subcategories, "product_subcategory_key", "left").join(
-        categories, "product_category_key", "left"
+    product_side = broadcast_if_small(
+        products.join(subcategories, "product_subcategory_key", "left").join(
+            categories, "product_category_key", "left"
+        ),
+        star.product,
     )
     customers = dimension_rows(star.customer, "customer_key", ["yearly_income", "english_occupation"])
     dates = dimension_rows(
