@@ -107,6 +107,10 @@ def ship_delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.ship_delay_report(load_star(spark, tables_dir))
 
 
+def repeat_customer_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segments.repeat_customer_sales(load_star(spark, tables_dir))
+
+
 def product_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hierarchy.product_hierarchy(load_star(spark, tables_dir))
 

@@ -207,3 +207,46 @@ def ship_delay_report(star: StarTables) -> DataFrame:
         F.col("max_days_to_ship").cast("int").alias("max_days_to_ship"),
         F.col("late_count").cast("bigint").alias("late_count"),
     ).orderBy(F.asc_nulls_last("order_year"), F.asc_nulls_last("sales_territory_group"))
+
+
+def repeat_customer_sales(star: StarTables) -> DataFrame:
+    """Share of revenue from repeat customers per (order year, territory group).
+
+    A repeat customer has placed more than one distinct order (sales order number) over the
+    whole table. Per customer the distinct orders are counted once (a shuffle of
+    (customer, order) pairs, de-duplicated map-side), then joined to sales totals per
+    (customer, year, territory key); sales with a NULL customer key count as not repeat.
+    Columns: order_year, sales_territory_group, total_sales, repeat_sales, repeat_share_pct
+    (two decimals, NULL when the total is 0 or NULL) and customers (distinct non-NULL keys).
+    """
+    orders = (
+        star.sales.where(F.col("customer_key").isNotNull())
+        .select("customer_key", "sales_order_number")
+        .distinct()
+        .groupBy("customer_key")
+        .agg(F.count(F.lit(1)).alias("_orders"))
+        .where(F.col("_orders") > 1)
+        .select("customer_key", F.lit(True).alias("_repeat"))
+    )
+    per_customer = totals_by(
+        star.sales.withColumn("order_year", F.year("order_date")),
+        ["customer_key", "order_year", "sales_territory_key"],
+        with_profit=False,
+    )
+    flagged = per_customer.join(orders, "customer_key", "left")
+    groups = dimension_rows(star.territory, "sales_territory_key", ["sales_territory_group"])
+    out = flagged.join(groups, "sales_territory_key", "left").groupBy("order_year", "sales_territory_group").agg(
+        F.sum(_S).alias("_t"),
+        F.sum(F.when(F.coalesce(F.col("_repeat"), F.lit(False)), F.col(_S))).alias("_r"),
+        F.count_distinct("customer_key").alias("customers"),
+    )
+    total, repeat = to_double(F.col("_t")), to_double(F.coalesce(F.col("_r"), F.lit(0).cast("decimal(38,4)")))
+    share = F.when(total != 0, F.round(F.lit(100.0) * repeat / total, 2))
+    return out.select(
+        "order_year",
+        "sales_territory_group",
+        total.alias("total_sales"),
+        repeat.alias("repeat_sales"),
+        share.alias("repeat_share_pct"),
+        F.col("customers").cast("bigint").alias("customers"),
+    ).orderBy(F.asc_nulls_last("order_year"), F.asc_nulls_last("sales_territory_group"))

@@ -13,6 +13,7 @@ ORDERED = {
     "territory_sales", "income_sales", "occupation_sales", "income_category_sales",
     "territory_yearly_sales", "sales_preview", "measure_summary", "monthly_sales_trend",
     "customer_segment_sales", "product_version_sales", "discount_effect_sales", "ship_delay_report",
+    "repeat_customer_sales",
 }
 
 SQL = reference_sql()
