@@ -111,6 +111,10 @@ def repeat_customer_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.repeat_customer_sales(load_star(spark, tables_dir))
 
 
+def basket_size_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segments.basket_size_report(load_star(spark, tables_dir))
+
+
 def product_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hierarchy.product_hierarchy(load_star(spark, tables_dir))
 

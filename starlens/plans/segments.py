@@ -250,3 +250,45 @@ def repeat_customer_sales(star: StarTables) -> DataFrame:
         share.alias("repeat_share_pct"),
         F.col("customers").cast("bigint").alias("customers"),
     ).orderBy(F.asc_nulls_last("order_year"), F.asc_nulls_last("sales_territory_group"))
+
+
+def basket_size_report(star: StarTables) -> DataFrame:
+    """Order size per (order year, month, territory group): orders, lines and order value.
+
+    Lines are first totalled per order (with its order month and territory), a shuffle of
+    narrow rows combined map-side; the per-order table is then summarised per group. An order
+    whose lines carry different months or territories counts once in each. Columns:
+    order_year, order_month, sales_territory_group, orders, lines, avg_lines_per_order,
+    avg_order_value (total sales / orders) and max_order_value.
+    """
+    per_order = star.sales.groupBy(
+        "sales_order_number",
+        F.year("order_date").alias("order_year"),
+        F.month("order_date").alias("order_month"),
+        "sales_territory_key",
+    ).agg(
+        F.count(F.lit(1)).alias("_lines"),
+        units_to_money(F.sum(money_units("sales_amount"))).alias("_value"),
+    )
+    groups = dimension_rows(star.territory, "sales_territory_key", ["sales_territory_group"])
+    out = per_order.join(groups, "sales_territory_key", "left").groupBy(
+        "order_year", "order_month", "sales_territory_group"
+    ).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("_lines").alias("lines"),
+        F.sum("_value").alias("_total"),
+        F.max("_value").alias("_max"),
+    )
+    orders = F.col("orders").cast("double")
+    return out.select(
+        "order_year",
+        "order_month",
+        "sales_territory_group",
+        F.col("orders").cast("bigint").alias("orders"),
+        F.col("lines").cast("bigint").alias("lines"),
+        F.round(F.col("lines").cast("double") / orders, 4).alias("avg_lines_per_order"),
+        F.round(to_double(F.col("_total")) / orders, 4).alias("avg_order_value"),
+        to_double(F.col("_max")).alias("max_order_value"),
+    ).orderBy(
+        F.asc_nulls_last("order_year"), F.asc_nulls_last("order_month"), F.asc_nulls_last("sales_territory_group")
+    )
