@@ -39,9 +39,13 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return known[max_rows]
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def _limit(max_rows: int | None) -> int:
+    return BROADCAST_MAX_ROWS if max_rows is None else max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when its row count is proven at most ``max_rows``."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
+    return F.broadcast(df) if has_at_most(df, _limit(max_rows)) else df
 
 
 def dimension_rows(
@@ -49,7 +53,7 @@ def dimension_rows(
     key: str | Sequence[str],
     attributes: Sequence[str] = (),
     rename: dict[str, str] | None = None,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Distinct ``(key, *attributes)`` rows of a dimension, ready to join on ``key``.
 
@@ -61,18 +65,18 @@ def dimension_rows(
     names = [(rename or {}).get(c, c) for c in keys]
     cols = [F.col(c).alias((rename or {}).get(c, c)) for c in [*keys, *attributes]]
     projected = dim.select(*cols)
-    if has_at_most(dim, max_broadcast_rows):
+    if has_at_most(dim, _limit(max_broadcast_rows)):
         return F.broadcast(projected.distinct())
     return projected.repartition(*names).distinct()
 
 
-def broadcast_if_small(derived: DataFrame, source: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(derived: DataFrame, source: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Broadcast ``derived`` when the stored table it was built from is proven small.
 
     For tables derived from one dimension by lookups into smaller ones (at most one row per
     source row), the source's row count bounds the result.
     """
-    return F.broadcast(derived) if has_at_most(source, max_rows) else derived
+    return F.broadcast(derived) if has_at_most(source, _limit(max_rows)) else derived
 
 
 def lookup_for_few(
