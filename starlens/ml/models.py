@@ -67,6 +67,20 @@ def predictions(model: PipelineModel, test: DataFrame, keep: list[str]) -> DataF
     return model.transform(test).select(*keep, "label", "prediction")
 
 
+def train_and_evaluate(estimator, train: DataFrame, test: DataFrame) -> tuple[PipelineModel, DataFrame, float]:
+    """Fit any Spark classifier on the training examples, predict the test examples, score them.
+
+    Returns the fitted pipeline, the test predictions (all input columns plus ``prediction``)
+    and the accuracy, the share of test rows whose prediction equals the label.
+    """
+    model = fit(estimator, train)
+    predicted = model.transform(test)
+    row = predicted.agg(
+        F.count_if(F.col("label") == F.col("prediction")).alias("ok"), F.count(F.lit(1)).alias("n")
+    ).first()
+    return model, predicted, (row["ok"] / row["n"] if row["n"] else float("nan"))
+
+
 @dataclass(frozen=True)
 class NaiveBayesModel:
     """Multinomial naive Bayes: log prior and log feature probabilities per class."""

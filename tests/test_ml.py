@@ -136,3 +136,15 @@ def test_forest_predictions_repeat_exactly(spark):
     first = workflow.random_forest_predictions(star).collect()
     second = workflow.random_forest_predictions(load_star(spark, tables("sf0.001"))).collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, second))
+
+
+def test_train_and_evaluate_accepts_any_classifier(spark, split):
+    from pyspark.ml.classification import DecisionTreeClassifier
+
+    train, test = split
+    model, predicted, acc = models.train_and_evaluate(
+        DecisionTreeClassifier(featuresCol="features", labelCol="label", seed=1), train, test
+    )
+    assert acc >= 0.95
+    assert predicted.count() == test.count()
+    assert acc == pytest.approx(metrics.accuracy(predicted))
