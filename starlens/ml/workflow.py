@@ -51,33 +51,47 @@ def category_label_index(spark: SparkSession, star: StarTables) -> DataFrame:
 
 
 def labeled_summary(star: StarTables) -> DataFrame:
-    """Count, mean, sample deviation and extremes of every labelled column, text included."""
+    """Count, mean, sample deviation and extremes of every labelled column, text included.
+
+    Numeric statistics come from exact decimal sums of values and squares (mean = S1 / n,
+    stddev = sqrt((S2 - S1 * S1 / n) / (n - 1))), so they do not depend on partitioning.
+    """
     labeled = dataset.labeled_dataset(star)
     index = dataset.fit_label_index(labeled)
     rows = labeled.where(F.col(CATEGORY).isNotNull()).withColumn("label", index.label_of(CATEGORY))
-    numeric = ["customer_key", "order_quantity", "sales_amount", "freight", "label"]
-    text = ["sales_territory_group", CATEGORY]
+    exact_types = {
+        "customer_key": "decimal(20,0)",
+        "order_quantity": "decimal(18,0)",
+        "sales_amount": "decimal(18,4)",
+        "freight": "decimal(18,4)",
+        "label": "decimal(18,0)",
+    }
     order = ["customer_key", "sales_territory_group", "order_quantity", "sales_amount", "freight",
              CATEGORY, "label"]
     aggs = []
     for c in order:
         aggs.append(F.count(c).alias(f"{c}__n"))
-        if c in numeric:
-            x = F.col(c).cast("double")
-            aggs += [F.avg(x).alias(f"{c}__mean"), F.stddev_samp(x).alias(f"{c}__sd"),
-                     F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max")]
+        if c in exact_types:
+            x = F.col(c).cast(exact_types[c])
+            aggs += [F.sum(x).cast("double").alias(f"{c}__s1"), F.sum(x * x).cast("double").alias(f"{c}__s2"),
+                     F.min(c).cast("double").alias(f"{c}__min"), F.max(c).cast("double").alias(f"{c}__max")]
         else:
             aggs += [F.min(c).alias(f"{c}__min"), F.max(c).alias(f"{c}__max")]
     agg = rows.agg(*aggs)
     none_d, none_s = F.lit(None).cast("double"), F.lit(None).cast("string")
     entries = []
     for c in order:
-        is_num = c in numeric
+        is_num = c in exact_types
+        if is_num:
+            n = F.col(f"{c}__n").cast("double")
+            s1, s2 = F.col(f"{c}__s1"), F.col(f"{c}__s2")
+            mean = F.try_divide(s1, n)
+            sd = F.when(F.col(f"{c}__n") >= 2, F.sqrt(F.greatest((s2 - s1 * s1 / n) / (n - F.lit(1.0)), F.lit(0.0))))
         entries.append(F.struct(
             F.lit(c).alias("column_name"),
             F.col(f"{c}__n").cast("bigint").alias("non_null_count"),
-            (F.col(f"{c}__mean") if is_num else none_d).alias("mean"),
-            (F.col(f"{c}__sd") if is_num else none_d).alias("stddev"),
+            (mean if is_num else none_d).alias("mean"),
+            (sd if is_num else none_d).alias("stddev"),
             (F.col(f"{c}__min") if is_num else none_d).alias("min_number"),
             (F.col(f"{c}__max") if is_num else none_d).alias("max_number"),
             (none_s if is_num else F.col(f"{c}__min")).alias("min_text"),
