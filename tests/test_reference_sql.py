@@ -13,7 +13,7 @@ ORDERED = {
     "territory_sales", "income_sales", "occupation_sales", "income_category_sales",
     "territory_yearly_sales", "sales_preview", "measure_summary", "monthly_sales_trend",
     "customer_segment_sales", "product_version_sales", "discount_effect_sales", "ship_delay_report",
-    "repeat_customer_sales", "basket_size_report", "labeled_summary",
+    "repeat_customer_sales", "basket_size_report", "labeled_summary", "sales_business_report",
 }
 
 SQL = reference_sql()
