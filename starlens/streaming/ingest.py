@@ -48,10 +48,10 @@ def latest_snapshot(spark: SparkSession, table: str) -> tuple[int, str] | None:
 
 def read_table(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
     """The merged table: the highest revision per (order, line), snapshot plus newer updates."""
-    rows = keyed_store.stored_rows(spark, table, columns)
-    if rows is None:
+    merged = keyed_store.read_newest(spark, table, KEY, REVISION, columns)
+    if merged is None:
         raise FileNotFoundError(f"{table} holds no merged rows yet")
-    return keyed_store.newest(rows, KEY, REVISION, columns)
+    return merged
 
 
 def compact(spark: SparkSession, table: str, columns: list[str]) -> str | None:

@@ -90,3 +90,17 @@ def compact(
         os.path.join(table, "compactions")
     )
     return folder
+
+
+def read_newest(
+    spark: SparkSession, table: str, keys: Sequence[str], order: str, columns: Sequence[str]
+) -> DataFrame | None:
+    """The newest row per key; a snapshot with no later updates is returned as stored."""
+    snapshot = latest_snapshot(spark, table)
+    if snapshot is not None:
+        updates = _read_or_none(spark, updates_path(table))
+        newer = None if updates is None else updates.where(F.col(BATCH) > snapshot[0]).limit(1)
+        if newer is None or newer.count() == 0:
+            return spark.read.parquet(snapshot[1]).select(*columns)
+    rows = stored_rows(spark, table, columns)
+    return None if rows is None else newest(rows, keys, order, columns)

@@ -124,10 +124,9 @@ def run_product_key_totals(stream: DataFrame, table: str, checkpoint: str, once:
 
 def read_product_sales(spark: SparkSession, table: str, product: DataFrame) -> DataFrame:
     """Current sales and profit per product name from the stored per-key totals."""
-    rows = keyed_store.stored_rows(spark, table, PRODUCT_KEY_COLUMNS)
-    if rows is None:
+    per_key = keyed_store.read_newest(spark, table, ["product_key"], keyed_store.BATCH, PRODUCT_KEY_COLUMNS)
+    if per_key is None:
         raise FileNotFoundError(f"{table} holds no totals yet")
-    per_key = keyed_store.newest(rows, ["product_key"], keyed_store.BATCH, PRODUCT_KEY_COLUMNS)
     names = dimension_rows(product, "product_key", ["english_product_name"])
     return (
         per_key.join(names, "product_key", "left")
