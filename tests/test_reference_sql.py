@@ -5,7 +5,7 @@ import pytest
 from starlens import jobs
 from starlens.sql import reference_sql
 from tests.conftest import tables
-from tests.oracle import assert_same_rows, duckdb_rows
+from tests.oracle import duckdb_rows
 
 # Reports whose row order is part of the result.
 ORDERED = {
@@ -27,4 +27,9 @@ def test_matches_reference_sql(spark, name, scale):
     cols, expected = duckdb_rows(folder, SQL[name])
     assert df.columns == cols
     actual = [tuple(r) for r in df.collect()]
-    assert_same_rows(actual, expected, ordered=name in ORDERED)
+    # Money is summed exactly and statistics come from exact sums, so results must agree
+    # bit for bit, not just within a tolerance.
+    if name in ORDERED:
+        assert actual == expected
+    else:
+        assert sorted(map(repr, actual)) == sorted(map(repr, expected))
