@@ -145,7 +145,7 @@ def product_version_sales(star: StarTables) -> DataFrame:
 
 
 def discount_effect_sales(star: StarTables) -> DataFrame:
-    """Volume, revenue and profit per (promotion, unit-price discount), to judge discounts.
+    """Volume, revenue and profit per (promotion, unit-price discount), to see whether discounts pay.
 
     Columns: promotion_key, unit_price_discount_pct, sale_count, order_quantity (sum),
     extended_amount (list value before discount), discount_amount, total_sales, profit_margin
