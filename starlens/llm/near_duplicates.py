@@ -11,7 +11,8 @@ threshold. The join keeps every link between different sets:
    end, large sets their single shingles; sets that share an entry of the inverted lists are candidates.
    The size at which sets count as large is the one with the lowest estimated cost.
 4. Candidates are compared exactly. Lists are not expanded into all pairs: every set is compared with one
-   set per list first, and further pairs only where a list still holds sets that are not connected.
+   set per list first. Where a list still holds sets that are not connected, blocks of sets are compared
+   with each other, and each comparison returns what it connects, not its pairs.
 
 Null texts count as empty. Empty sets link with nothing. Repeated rows are documents with equal sets.
 """
@@ -32,7 +33,10 @@ from starlens.llm.tables import corpus_table, stored
 THRESHOLD = 75  # per cent
 SIZE_LIMITS = (0, 8, 16, 32, 64, 128)
 #: Rounds in which every set is compared with one set per list only.
-HUB_ROUNDS = 3
+HUB_ROUNDS = 2
+#: Sets in a block of a cell, and shingles that are compared at a time.
+BLOCK_SETS = 1000
+COLUMNS = 2048
 
 
 def least_shared(n: np.ndarray) -> np.ndarray:
@@ -121,6 +125,11 @@ def promising_sets(documents: DataFrame, shards: int) -> DataFrame:
         found = order[np.repeat(several, lengths) & (n[order] == 0)]
         ids, back = np.unique(np.concatenate([owner[found], owner[sums]]), return_inverse=True)
         total = np.bincount(back, weights=np.concatenate([np.ones(len(found)), n[sums]]), minlength=len(ids))
+        return pa.Table.from_batches([_dealt(ids, shards, {"owner": ids, "n": total.astype(np.int64)})])
+
+    def add(group: pa.Table) -> pa.Table:
+        ids, back = np.unique(_flat(group, "owner"), return_inverse=True)
+        total = np.bincount(back, weights=_flat(group, "n"), minlength=len(ids))
         return pa.table({"set_id": ids, "n_shared": total.astype(np.int64)})
 
     messages = documents.select("text").mapInArrow(
@@ -128,9 +137,9 @@ def promising_sets(documents: DataFrame, shards: int) -> DataFrame:
     )
     return (
         messages.groupBy("shard")
-        .applyInArrow(answer, "set_id long, n_shared long")
-        .groupBy("set_id")
-        .agg(F.sum("n_shared").alias("n_shared"))
+        .applyInArrow(answer, "shard long, owner array<long>, n array<long>")
+        .groupBy("shard")
+        .applyInArrow(add, "set_id long, n_shared long")
     )
 
 
@@ -208,15 +217,17 @@ def rare_first(sets: DataFrame, shards: int) -> DataFrame:
 
 
 def list_entries(sets: DataFrame) -> DataFrame:
-    """(entry, set_id, n): the inverted-list entries under which a set meets every possible partner.
+    """(entry, set_id, n, centrality): the inverted-list entries under which a set meets every possible partner.
 
     A set that misses at most ``m`` shingles in a partner meets it in its ``m + 1`` rarest shingles, and
     in two of its ``m + 2`` rarest ones. Shingles that no other set holds come first and need no entry.
+    ``centrality`` is how many sets hold a shingle of the set, on average.
     """
     may_miss = "n - int(ceil(n * {t} / 100))".format(t=THRESHOLD)
     ends = sets.selectExpr(
         "set_id",
         "n",
+        "aggregate(uses, 0L, (sum, u) -> sum + u) / n AS centrality",
         f"slice(tokens, 1, greatest({may_miss} + 1 - missing, 0)) AS single",
         f"slice(tokens, 1, greatest({may_miss} + 2 - missing, 0)) AS paired",
         f"aggregate(slice(uses, 1, greatest({may_miss} + 1 - missing, 0)), 0L, (sum, u) -> sum + u) AS scan",
@@ -225,12 +236,13 @@ def list_entries(sets: DataFrame) -> DataFrame:
     costs = ends.selectExpr(*[f"sum(if(n <= {x}, {pairs}, scan)) AS x{x}" for x in SIZE_LIMITS]).first()
     small = min(SIZE_LIMITS, key=lambda x: costs[f"x{x}"] or 0)
     # Small sets that are large enough to link with a large one are in the lists of both kinds.
-    singles = ends.where(f"n * 100 >= {THRESHOLD} * ({small} + 1)").selectExpr("explode(single) AS entry", "set_id", "n")
+    singles = ends.where(f"n * 100 >= {THRESHOLD} * ({small} + 1)").selectExpr("explode(single) AS entry", "set_id", "n", "centrality")
     subsets = ends.where(f"n <= {small}").selectExpr(
         "explode(flatten(transform(paired, (a, i) ->"
         " transform(slice(paired, i + 2, size(paired)), b -> xxhash64(least(a, b), greatest(a, b)))))) AS entry",
         "set_id",
         "n",
+        "centrality",
     )
     return singles.unionByName(subsets)
 
@@ -248,48 +260,92 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def connect(group: pa.Table) -> pa.Table:
+    """(a, b): every set of the group that links with others, and the smallest set connected to it."""
+    ids, at = np.unique(group["set_id"].to_numpy(), return_index=True)
+    tokens = group["tokens"].take(pa.array(at)).combine_chunks()
+    n = tokens.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    _, token, uses = np.unique(tokens.flatten().to_numpy(zero_copy_only=False), return_inverse=True, return_counts=True)
+    owner, shared = np.repeat(np.arange(len(ids)), n), uses > 1
+    column = np.cumsum(shared) - 1
+    owner, token = owner[shared[token]], column[token[shared[token]]]
+    order = np.argsort(token, kind="stable")
+    owner, token = owner[order], token[order]
+    both = np.zeros((len(ids), len(ids)), dtype=np.float32)
+    for first in range(0, int(shared.sum()), COLUMNS):
+        x, y = np.searchsorted(token, [first, first + COLUMNS])
+        part = np.zeros((len(ids), COLUMNS), dtype=np.float32)
+        part[owner[x:y], token[x:y] - first] = 1
+        both += part @ part.T
+    linked = both * 100 >= (n[:, None] + n - both) * THRESHOLD
+    np.fill_diagonal(linked, True)  # shingles of one set only were not counted
+    root = np.arange(len(ids))
+    while True:
+        least = np.where(linked, root, len(ids)).min(axis=1)
+        if np.array_equal(least, root):
+            break
+        root = least
+    others = np.flatnonzero(root != np.arange(len(ids)))
+    return pa.table({"a": ids[others], "b": ids[root[others]]})
+
+
+def connect_lists(lists: DataFrame, sets: DataFrame) -> DataFrame:
+    """(a, b): sets that are connected, from comparing all sets that share one of the ``lists`` (set_id, hub).
+
+    Lists with common sets form a cell. A cell's sets are dealt to blocks of about ``BLOCK_SETS``, and each
+    pair of blocks is compared in a task of its own, so that the largest cell is worked on by many.
+    """
+    cells = stored(connected_components(lists.selectExpr("set_id AS a", "hub AS b")), "near-duplicate-cells")
+    blocks = cells.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).alias("blocks"))
+    dealt = cells.join(blocks, "component").selectExpr(
+        "node AS set_id", "component", "pmod(xxhash64(node), blocks) AS own", "explode(sequence(0L, blocks - 1)) AS other"
+    )
+    pairs = ("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    members = dealt.join(sets.select("set_id", "tokens"), "set_id").select("set_id", "tokens", *pairs)
+    return members.groupBy("component", "i", "j").applyInArrow(
+        lambda group: connect(group.select(["set_id", "tokens"])), "a long, b long"
+    )
+
+
 def linked_sets(entries: DataFrame, sets: DataFrame) -> DataFrame:
     """(node, component) of the sets that link with another one, directly or through others."""
-    spark = sets.sparkSession
-    links = spark.createDataFrame([], "a long, b long")
-    groups = None
+    links, groups = None, None
     for turn in range(HUB_ROUNDS + 1):
         here = entries.withColumn("component", F.col("set_id"))
         if groups is not None:
-            here = (
-                entries.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-                .withColumn("component", F.coalesce("component", "set_id"))
+            here = entries.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+                "component", F.coalesce("component", "set_id")
             )
+        # A text that was copied with changes is closer to each copy than they are to each other, and its
+        # shingles are the most common ones. The next round tries another set of the list.
+        first = F.col("centrality") if turn == 0 else F.xxhash64("set_id").cast("double")
         # Only lists that hold sets of several components can add anything.
-        sizes = here.groupBy("entry", "component").agg(
-            F.count(F.lit(1)).alias("members"), F.min(F.struct(F.xxhash64(F.lit(turn), "set_id"), "set_id")).alias("hub")
-        )
-        main = (
-            sizes.groupBy("entry")
-            .agg(F.max(F.struct("members", "component", "hub")).alias("main"), F.count(F.lit(1)).alias("components"))
-            .where("components > 1")
-            .selectExpr("entry", "main.component AS main", "main.hub.set_id AS hub")
+        hubs = (
+            here.groupBy("entry")
+            .agg(
+                F.max(F.struct(first, "set_id", "component")).alias("hub"),
+                F.min("component").alias("least"),
+                F.max("component").alias("most"),
+            )
+            .where("least <> most")
+            .selectExpr("entry", "hub.set_id AS hub", "hub.component AS hub_component")
         )
-        open_ = here.join(main, "entry").where("component <> main")
+        lists = here.join(hubs, "entry")
         if turn < HUB_ROUNDS:
             # The set that a set meets in most lists is the likeliest partner.
             pairs = (
-                open_.groupBy("set_id", "hub")
+                lists.where("component <> hub_component")
+                .groupBy("set_id", "hub")
                 .agg(F.count(F.lit(1)).alias("times"))
                 .groupBy("set_id")
                 .agg(F.max(F.struct("times", "hub")).alias("best"))
                 .selectExpr("set_id AS a", "best.hub AS b")
             )
+            found = similar_pairs(pairs, sets)
         else:
-            others = here.selectExpr("entry", "set_id AS b", "n AS m", "component AS of_b")
-            close = f"component <> of_b AND least(n, m) * 100 >= greatest(n, m) * {THRESHOLD}"
-            pairs = (
-                open_.join(others, "entry").where(close).selectExpr("least(set_id, b) AS a", "greatest(set_id, b) AS b")
-            ).distinct()
-        found = stored(similar_pairs(pairs, sets), "near-duplicate-links")
-        if found.isEmpty() and groups is not None:
-            continue
-        links = links.unionByName(found)
+            found = connect_lists(lists.select("set_id", "hub").distinct(), sets)
+        found = stored(found, "near-duplicate-links")
+        links = found if links is None else links.unionByName(found)
         groups = stored(connected_components(links), "near-duplicate-groups")
     return groups
 

@@ -35,7 +35,7 @@ from starlens.llm.wordarrays import BASE, mix, powers_of_base, row_chunks, text_
 
 SAMPLES = 2
 MARK = "▁"  # stands for a space; it opens a word
-CHUNK_BYTES = 3 << 20
+CHUNK_BYTES = 1 << 19
 TABLE_BITS = 21
 #: A perturbed value lies at most 37 above its location, for random numbers of 53 bits. A region whose
 #: log-mass is this far below that of the whole space can't be the best one.
