@@ -13,7 +13,7 @@ from starlens.ml import workflow
 from starlens.plans import approximate, hierarchy, quality, reports, segments, wide
 from starlens.sources import csv_files, ingest
 from starlens.sources.schemas import STAR_SCHEMAS
-from starlens.sources.tables import load_raw, load_star, read_table
+from starlens.sources.tables import StarTables, load_raw, load_star, read_table
 from starlens.sources.writers import write_counted
 from starlens.storage import fresh_dir
 from starlens.streaming import ingest as stream_ingest
@@ -127,7 +127,9 @@ def schema_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.source_key_audit(spark, load_star(spark, tables_dir))
+    """Join keys as stored: tables are read without their declared schemas, which would hide drift."""
+    stored = {name: read_table(spark, tables_dir, name, declared=False) for name in STAR_SCHEMAS}
+    return quality.source_key_audit(spark, StarTables.from_frames(stored))
 
 
 def repeated_row_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

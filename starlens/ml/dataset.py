@@ -40,7 +40,7 @@ def labeled_dataset(star: StarTables) -> DataFrame:
     The product side (product -> subcategory -> category) is resolved first, so the fact meets
     a single product lookup; categories stay NULL where a link is missing.
     """
-    products = dimension_rows(star.product, "product_key", ["product_subcategory_key"])
+    products = dimension_rows(star.product, "product_key", ["product_subcategory_key"], unique=True)
     subcategories = dimension_rows(
         star.subcategory, "product_subcategory_key", ["product_category_key"]
     )

@@ -12,10 +12,17 @@ from pyspark.sql import functions as F
 from starlens.ml import dataset, metrics, models, scoring, tuning
 from starlens.ml.dataset import CATEGORY, FEATURES, LabelIndex
 from starlens.operators.copies import COPY_INDEX
+from starlens.operators.sampling import bernoulli
 from starlens.sources.schemas import SALE_ID
 from starlens.sources.tables import StarTables
+from starlens.storage import fresh_dir
 
 ID = list(SALE_ID)
+#: Examples that one task works on when a model is fitted.
+ROWS_PER_TASK = 50_000
+#: Most training examples that a model is fitted on; beyond it, a seeded sample is taken. Scores always
+#: cover all test examples.
+MAX_FIT_ROWS = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -40,9 +47,15 @@ def prepare(star: StarTables, seed: int = 42, persist: bool = True) -> Prepared:
     labeled = dataset.labeled_dataset(star)
     index = dataset.fit_label_index(labeled)
     ex = dataset.examples(labeled, index)
+    total = sum(index.counts)
     if persist:
+        # Tree models pass over the examples once per level, so every needless task costs a lot.
+        tasks = max(1, -(-total // ROWS_PER_TASK))
+        ex = ex.repartition(tasks, *ID).sortWithinPartitions(*ID, COPY_INDEX)
         ex = ex.persist(StorageLevel.MEMORY_AND_DISK)
     train, test = dataset.train_test(ex, seed)
+    if total > MAX_FIT_ROWS:
+        train = train.where(bernoulli(seed, [*ID, COPY_INDEX], MAX_FIT_ROWS / total, salt="fit"))
     return Prepared(index, ex, train, test)
 
 
@@ -184,7 +197,12 @@ def tuned_forest(star: StarTables, seed: int = 42) -> tuple[Prepared, tuning.Sea
 
 
 def tuned_forest_search(spark: SparkSession, star: StarTables) -> DataFrame:
+    """Every candidate's accuracy; the refitted best one's test metrics are written beside it.
+
+    The metrics go to a one-row table in a fresh folder of the job under the shared root.
+    """
     p, result = tuned_forest(star)
+    best_test_metrics(spark, p, result).write.parquet(fresh_dir(spark, "tuned_forest_search"))
     p.release()
     rows = [
         (c.num_trees, c.max_depth, m, c == result.best)
@@ -193,11 +211,10 @@ def tuned_forest_search(spark: SparkSession, star: StarTables) -> DataFrame:
     return spark.createDataFrame(rows, "num_trees int, max_depth int, mean_cv_accuracy double, is_best boolean")
 
 
-def tuned_forest_test_metrics(spark: SparkSession, star: StarTables) -> DataFrame:
-    p, result = tuned_forest(star)
+def best_test_metrics(spark: SparkSession, p: Prepared, result: tuning.SearchResult) -> DataFrame:
+    """The refitted best forest's parameters and its metrics on the test examples, in one row."""
     forest = result.model.stages[-1]
     scored = metrics.weighted_metrics(_predict(p, result.model)).first()
-    p.release()
     row = (forest.getNumTrees, forest.getMaxDepth(), *[float(x) for x in scored])
     return spark.createDataFrame(
         [row],
@@ -206,6 +223,13 @@ def tuned_forest_test_metrics(spark: SparkSession, star: StarTables) -> DataFram
     )
 
 
+def tuned_forest_test_metrics(spark: SparkSession, star: StarTables) -> DataFrame:
+    p, result = tuned_forest(star)
+    scored = best_test_metrics(spark, p, result)
+    p.release()
+    return scored
+
+
 def forest_grid_search(spark: SparkSession, star: StarTables, seed: int = 42) -> DataFrame:
     p = prepare(star, seed)
     cands = [

@@ -4,11 +4,10 @@ Fact tables are joined to dimensions by key. Two rules keep this cheap at scale:
 
 * Only the columns a query needs are taken from a dimension, and its rows are de-duplicated
   on exactly those columns, so repeated dimension rows never repeat a sale.
-* A dimension is broadcast only after a bounded row count of the stored table proves it
-  small. The count needs no column values (Parquet row counts suffice) and stops after
-  ``n + 1`` rows per partition, so the check stays cheap on huge tables. Larger dimensions are
-  hash-partitioned on the join key once and joined by sort-merge, where adaptive query
-  execution can still split a skewed key's partition at run time.
+* A dimension is broadcast only after a row count of the stored table proves it small. The
+  count needs no column values (Parquet row counts suffice). Larger dimensions are joined by
+  sort-merge. Their rows are de-duplicated before the join shuffles them, never between that
+  shuffle and the join, so that adaptive query execution can split a skewed key's partition.
 """
 
 from __future__ import annotations
@@ -28,14 +27,14 @@ _PROVEN: "weakref.WeakKeyDictionary[DataFrame, dict[int, bool]]" = weakref.WeakK
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` per partition.
+    """True when ``df`` has at most ``max_rows`` rows; each task sends one number.
 
     The answer is remembered for this DataFrame object, so a plan that looks up the same
     dimension several times checks it once.
     """
     known = _PROVEN.setdefault(df, {})
     if max_rows not in known:
-        known[max_rows] = df.limit(max_rows + 1).count() <= max_rows
+        known[max_rows] = df.count() <= max_rows
     return known[max_rows]
 
 
@@ -54,20 +53,20 @@ def dimension_rows(
     attributes: Sequence[str] = (),
     rename: dict[str, str] | None = None,
     max_broadcast_rows: int | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """Distinct ``(key, *attributes)`` rows of a dimension, ready to join on ``key``.
 
     Broadcast when the stored dimension is proven to hold at most ``max_broadcast_rows``
-    rows; otherwise hash-partitioned on the key, so the de-duplication needs no shuffle of
-    its own and the rows arrive already partitioned for the sort-merge join that follows.
+    rows. Pass ``unique`` when the key identifies a row, or repeats do no harm (semi- and
+    anti-joins): a large dimension is then not de-duplicated at all.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    names = [(rename or {}).get(c, c) for c in keys]
     cols = [F.col(c).alias((rename or {}).get(c, c)) for c in [*keys, *attributes]]
     projected = dim.select(*cols)
     if has_at_most(dim, _limit(max_broadcast_rows)):
         return F.broadcast(projected.distinct())
-    return projected.repartition(*names).distinct()
+    return projected if unique else projected.distinct()
 
 
 def broadcast_if_small(derived: DataFrame, source: DataFrame, max_rows: int | None = None) -> DataFrame:

@@ -279,7 +279,7 @@ def product_family_sales(
 
 def sales_missing_product(star: StarTables) -> DataFrame:
     """Sales whose product key is NULL or matches no product (an anti-join)."""
-    keys = dimension_rows(star.product, "product_key")
+    keys = dimension_rows(star.product, "product_key", unique=True)
     cols = ["sales_order_number", "sales_order_line_number", "revision_number", "product_key",
             "order_date_key", "sales_amount"]
     return star.sales.select(*cols).join(keys, "product_key", "left_anti").select(*cols)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlens.functions.money import money_units, profit_units, to_double, units_to_money
+from starlens.functions.money import money, money_units, profit, to_double, units_to_money
 from starlens.operators.lookup import dimension_rows
 from starlens.plans.reports import totals_by
 from starlens.sources.tables import StarTables
@@ -150,16 +150,16 @@ def discount_effect_sales(star: StarTables) -> DataFrame:
     Columns: promotion_key, unit_price_discount_pct, sale_count, order_quantity (sum),
     extended_amount (list value before discount), discount_amount, total_sales, profit_margin
     and margin_pct (profit as a percentage of sales, two decimals, NULL when sales are 0 or NULL).
-    A single aggregate over the fact, with exact money sums.
+    A single aggregate over the fact, with decimal money sums, which hold one promotion's sales at any size.
     """
     keys = ["promotion_key", "unit_price_discount_pct"]
     agg = star.sales.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("sale_count"),
         F.sum(F.col("order_quantity").cast("bigint")).alias("order_quantity"),
-        units_to_money(F.sum(money_units("extended_amount"))).alias("_ext"),
-        units_to_money(F.sum(money_units("discount_amount"))).alias("_disc"),
-        units_to_money(F.sum(money_units("sales_amount"))).alias(_S),
-        units_to_money(F.sum(profit_units())).alias(_P),
+        F.sum(money("extended_amount")).alias("_ext"),
+        F.sum(money("discount_amount")).alias("_disc"),
+        F.sum(money("sales_amount")).alias(_S),
+        F.sum(profit()).alias(_P),
     )
     sales, prof = to_double(F.col(_S)), to_double(F.col(_P))
     margin = F.when(sales != 0, F.round(F.lit(100.0) * prof / sales, 2))
