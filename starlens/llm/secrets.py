@@ -209,8 +209,11 @@ def mask_live_secrets(documents: DataFrame, spans: DataFrame) -> DataFrame:
         documents.where(may_hold)
         .join(merged, "doc_id", "left")
         .withColumn("text", F.when(F.col("_cuts").isNull(), text).otherwise(masked))
-        .select(*documents.columns)
     )
+    if "n_chars" in documents.columns:
+        length = F.when(F.col("_cuts").isNull(), F.col("n_chars")).otherwise(F.length("text"))
+        touched = touched.withColumn("n_chars", length.cast("long"))
+    touched = touched.select(*documents.columns)
     return documents.where(~may_hold).unionByName(touched)
 
 
