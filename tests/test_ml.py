@@ -114,8 +114,45 @@ def test_grid_search_trains_each_candidate_and_refits_best(spark, split):
     assert result.mean_accuracy[best_i] == max(result.mean_accuracy)
 
 
-def test_min_split_size_maps_to_child_size():
-    assert [tuning.min_instances_for_split(s) for s in tuning.MIN_SPLIT_SIZES] == [1, 3, 5]
+def test_forest_cut_back_splits_no_small_node(spark, split):
+    train, test = split
+    rows = models.assembler().transform(train)
+    # Labels that the features do not explain make the trees deep.
+    noisy = rows.withColumn("label", F.pmod(F.xxhash64("sales_order_number"), F.lit(3)).cast("double"))
+    forest = models.random_forest(num_trees=3, max_depth=8).fit(noisy)
+    same, cut = tuning.cut_back(spark, forest, [2, 40])
+    assert same is forest
+
+    def leaf(model, tree, features):
+        """The class shares of the node where a walk over the stored nodes ends."""
+        path = os.path.join(tempfile.mkdtemp(prefix="starlens-model-"), "model")
+        model.write().save(path)
+        nodes = {r.nodeData.id: r.nodeData for r in spark.read.parquet(f"{path}/data").where(f"treeID = {tree}").collect()}
+        ends = []
+        for x in features:
+            node = nodes[0]
+            while node.leftChild >= 0 and (model is cut or node.rawCount >= 40):
+                goes_left = x[node.split.featureIndex] <= node.split.leftCategoriesOrThreshold[0]
+                node = nodes[node.leftChild if goes_left else node.rightChild]
+            ends.append((node.rawCount, list(node.impurityStats)))
+        assert model is not cut or all(n.rawCount >= 40 for n in nodes.values() if n.leftChild >= 0)
+        return ends
+
+    features = [r.features for r in models.assembler().transform(test).collect()]
+    for tree in range(3):
+        assert leaf(forest, tree, features) == leaf(cut, tree, features)
+    assert cut.totalNumNodes < forest.totalNumNodes
+
+
+def test_grid_search_covers_split_sizes_and_breaks_ties(spark, split):
+    train, _ = split
+    cands = [tuning.Candidate(t, 2, s) for t in (2, 3) for s in (2, 5, 10)]
+    result = tuning.grid_search(train, cands, folds=2)
+    assert [(c.num_trees, c.min_split_size) for c in result.candidates] == [
+        (2, 10), (2, 5), (2, 2), (3, 10), (3, 5), (3, 2)
+    ]
+    top = max(result.mean_accuracy)
+    assert result.best == result.candidates[result.mean_accuracy.index(top)]
 
 
 def test_stored_model_scores_every_sale_with_names(spark):
