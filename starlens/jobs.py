@@ -269,39 +269,42 @@ def batch_score_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- streaming --------------------------------------------------------------------------------
 
 
-def _stream_run(spark: SparkSession, job: str) -> tuple[str, str]:
-    """Result folder and checkpoint folder of one run of a streaming job."""
-    base = fresh_dir(spark, job)
+def _stream_run(spark: SparkSession, job: str, run_dir: str | None) -> tuple[str, str]:
+    """Result folder and checkpoint folder of a streaming job.
+
+    A job called again with the same ``run_dir`` resumes from its checkpoint; without one, it starts anew.
+    """
+    base = run_dir or fresh_dir(spark, job)
     return f"{base}/result", f"{base}/checkpoint"
 
 
-def incremental_sales_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def incremental_sales_ingest(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Stream the fact into a sales table keyed by (order, line), keeping the latest revision."""
-    table, checkpoint = _stream_run(spark, "incremental_sales_ingest")
+    table, checkpoint = _stream_run(spark, "incremental_sales_ingest", run_dir)
     stream_ingest.run_ingest(sales_stream(spark, table_path(tables_dir, "fact_internet_sales")), table, checkpoint)
     columns = snake_case_names(STAR_SCHEMAS["fact_internet_sales"].fieldNames())
     stream_ingest.compact(spark, table, columns)
     return stream_ingest.read_table(spark, table, columns)
 
 
-def streaming_territory_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_territory_sales(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     star = load_star(spark, tables_dir)
-    result, checkpoint = _stream_run(spark, "streaming_territory_sales")
+    result, checkpoint = _stream_run(spark, "streaming_territory_sales", run_dir)
     stream = sales_stream(spark, table_path(tables_dir, "fact_internet_sales"))
     running.run_totals(running.territory_totals(stream, star.territory), result, checkpoint)
     return running.read_totals(spark, result)
 
 
-def streaming_product_sales_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_product_sales_profit(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     star = load_star(spark, tables_dir)
-    table, checkpoint = _stream_run(spark, "streaming_product_sales_profit")
+    table, checkpoint = _stream_run(spark, "streaming_product_sales_profit", run_dir)
     stream = sales_stream(spark, table_path(tables_dir, "fact_internet_sales"))
     running.run_product_key_totals(stream, table, checkpoint)
     return running.read_product_sales(spark, table, star.product)
 
 
-def streaming_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    result, checkpoint = _stream_run(spark, "streaming_daily_sales")
+def streaming_daily_sales(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    result, checkpoint = _stream_run(spark, "streaming_daily_sales", run_dir)
     stream = sales_stream(spark, table_path(tables_dir, "fact_internet_sales"))
     running.run_totals(running.daily_totals(stream), result, checkpoint)
     return running.read_totals(spark, result)

@@ -1,6 +1,7 @@
 """Declared schemas of the seven internet-sales star tables, with column names as delivered.
 
-Reading with a declared schema skips type inference and fails fast when a file drifts.
+Reading with a declared schema skips type inference. It does not notice missing or added columns;
+ingestion checks those first.
 """
 
 from __future__ import annotations
