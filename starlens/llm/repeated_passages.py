@@ -1,7 +1,8 @@
 """Remove passages that repeat across documents, by hashing runs of consecutive sentences.
 
-A sentence ends after a word that closes with ``.``, ``!`` or ``?``, or at a line break; after every 16
-words of a longer sentence a new part begins, which counts as a sentence. From every sentence the shortest
+A sentence ends after a word that closes with ``.``, ``!`` or ``?``, or at a line break. Sentences of more
+than 16 words are divided into parts of at most 16, which count as sentences. Parts begin at words that
+their neighbours single out, so that two copies fall into the same parts even where the words before differ. From every sentence the shortest
 run of two or more sentences with at least 24 words is hashed, forwards and backwards, so that every
 sentence of a repeated passage of 48 or more words lies in a run inside the passage. Runs are joined over the
 whole corpus. All occurrences of a run but the first, by document and place, count as repeated, and the
@@ -25,6 +26,8 @@ from starlens.llm.wordarrays import BASE, Words, hash_words, mix, powers_of_base
 
 LONGEST_SENTENCE = 16
 RUN_WORDS = 24
+#: A part of a long sentence begins at a word whose hash is the smallest among so many words on either side.
+NEIGHBOURS = 6
 ENDS = np.zeros(256, dtype=bool)
 ENDS[[*b".!?"]] = True
 INVERSE_BASE = np.uint64(pow(int(BASE), -1, 1 << 64))
@@ -40,6 +43,15 @@ def sentences(text: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
         opens[1:] = ENDS[text[ends[:-1] - 1]] | (breaks[words.starts[1:]] > breaks[ends[:-1]])
         opens[words.rows[:-1][np.diff(words.rows) > 0]] = True
     first = np.flatnonzero(opens)
+    size = np.diff(first, append=total)
+    sentence, smallest = np.repeat(np.arange(len(first)), size), np.repeat(size > LONGEST_SENTENCE, size)
+    for gap in range(1, NEIGHBOURS + 1):
+        smaller = (sentence[:-gap] == sentence[gap:]) & (words.hashes[:-gap] < words.hashes[gap:])
+        larger = (sentence[:-gap] == sentence[gap:]) & (words.hashes[:-gap] > words.hashes[gap:])
+        smallest[:-gap] &= smaller
+        smallest[gap:] &= larger
+        smallest[:gap] = smallest[-gap:] = False
+    first = np.flatnonzero(opens | smallest)
     place = np.arange(total) - np.repeat(first, np.diff(first, append=total))
     first = np.flatnonzero(place % LONGEST_SENTENCE == 0)
     return first, np.searchsorted(first, words.rows)
