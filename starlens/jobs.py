@@ -9,8 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starlens.ml import dataset as ml_dataset
-from starlens.ml import workflow
-from starlens.plans import approximate, hierarchy, quality, reports, segments, wide
+from starlens.ml import next_purchase, workflow
+from starlens.plans import (
+    approximate,
+    baskets,
+    cleaning,
+    customers,
+    forecast,
+    hierarchy,
+    quality,
+    reports,
+    segments,
+    wide,
+)
 from starlens.sources import csv_files, ingest
 from starlens.sources.schemas import STAR_SCHEMAS
 from starlens.sources.tables import StarTables, load_raw, load_star, read_table
@@ -115,10 +126,28 @@ def basket_size_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.basket_size_report(load_star(spark, tables_dir))
 
 
+def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the figures of every customer into a fresh folder and summarise them."""
+    path = fresh_dir(spark, "customer_lifetime_value")
+    return customers.customer_lifetime_value(load_star(spark, tables_dir), path)
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.products_bought_together(load_star(spark, tables_dir))
+
+
+def monthly_sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.monthly_sales_forecast(load_star(spark, tables_dir))
+
+
 def product_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hierarchy.product_hierarchy(load_star(spark, tables_dir))
 
 
+def clean_sales_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write clean and quarantined order lines into a fresh folder; one row per order line."""
+    return cleaning.clean_sales_table(load_star(spark, tables_dir), fresh_dir(spark, "clean_sales_table"))
+
 
 def schema_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Columns of the seven tables as stored: position, name and type (schemas only)."""
@@ -258,6 +287,10 @@ def forest_grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return workflow.forest_grid_search(spark, load_star(spark, tables_dir))
 
 
+def next_purchase_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return next_purchase.next_purchase_category(load_star(spark, tables_dir))
+
+
 def batch_score_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train and store the category model, then load it back and score every sale."""
     star = load_star(spark, tables_dir)

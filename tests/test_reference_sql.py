@@ -14,6 +14,7 @@ ORDERED = {
     "territory_yearly_sales", "sales_preview", "measure_summary", "monthly_sales_trend",
     "customer_segment_sales", "product_version_sales", "discount_effect_sales", "ship_delay_report",
     "repeat_customer_sales", "basket_size_report", "labeled_summary", "sales_business_report",
+    "customer_lifetime_value", "products_bought_together",
 }
 
 SQL = reference_sql()
