@@ -143,7 +143,11 @@ class Lattice:
 
 
 def build_lattice(chars: np.ndarray, sizes: np.ndarray, pieces: Pieces, table: np.ndarray) -> Lattice:
-    """The lattices of words of the given ``sizes``, whose characters follow each other in ``chars``."""
+    """The lattices of words, longest first, of the given ``sizes``, whose characters follow each other in ``chars``.
+
+    Work goes by distance from the word's end. The words that reach a distance are the first ones, so their
+    places form one slice of every array.
+    """
     total, longest = len(chars) + len(sizes), pieces.longest
     closing = np.cumsum(sizes + 1) - 1
     inside = np.ones(total, dtype=bool)
@@ -151,35 +155,36 @@ def build_lattice(chars: np.ndarray, sizes: np.ndarray, pieces: Pieces, table: n
     padded = np.zeros(total + longest, dtype=chars.dtype)
     padded[np.flatnonzero(inside)] = chars
     codes = _char_codes(padded)
-    to_end = np.repeat(closing, sizes + 1) - np.arange(total)
+    distances = np.arange(int(sizes.max(initial=0)) + 1)
+    reaching = np.searchsorted(-sizes, -distances, side="right")
+    borders = np.concatenate([[0], np.cumsum(reaching)])
+    places = np.concatenate([closing[:n] - distance for distance, n in zip(distances, reaching, strict=True)])
     ids = np.full((total, longest), -1, dtype=np.int32)
-    scores = np.full((total, longest), -np.inf, dtype=np.float32)
-    places = np.flatnonzero(inside)
-    keys = np.zeros(len(places), dtype=np.uint64)
-    for n in range(longest):
-        keep = to_end[places] > n
-        places, keys = places[keep], keys[keep]
-        keys = keys * BASE + codes[places + n]
+    scores = np.full((longest, total), -np.inf, dtype=np.float32)
+    keys = np.zeros(total, dtype=np.uint64)
+    for n in range(min(longest, len(distances) - 1)):
+        first = borders[n + 1]
+        keys = keys[len(keys) - (total - first) :] * BASE + codes[places[first:] + n]
         hits, found = pieces.find(keys, table)
-        ids[places[hits], n] = pieces.ids[found]
-        scores[places[hits], n] = pieces.scores[found]
-    scores[inside & (ids[:, 0] < 0), 0] = pieces.byte_score
-    # Mass of all ways from a place to its word's end, from the last character of all words backwards.
-    mass = np.zeros(total + longest)
-    chances, up_to = np.zeros((total, longest), np.float32), np.ones((total, longest), np.float32)
-    order = np.argsort(to_end, kind="stable")
-    borders = np.searchsorted(to_end[order], np.arange(1, int(to_end.max(initial=0)) + 2))
-    for distance in range(1, len(borders)):
-        here = order[borders[distance - 1] : borders[distance]]
-        reach = min(distance, longest)
-        ways = scores[here, :reach] + mass[here[:, None] + np.arange(1, reach + 1)]
-        top = ways.max(axis=1, keepdims=True)
-        ways = np.exp(ways - top)
-        sums = ways.sum(axis=1, keepdims=True)
-        mass[here] = (top + np.log(sums))[:, 0]
-        chances[here, :reach] = ways / sums
-        up_to[here, :reach] = np.cumsum(chances[here, :reach], axis=1)
-    return Lattice(padded[:total], ids, chances, up_to, closing)
+        ids[places[first:][hits], n] = pieces.ids[found]
+        scores[n, first:][hits] = pieces.scores[found]
+    scores[0, np.isneginf(scores[0])] = pieces.byte_score
+    chances = np.zeros((longest, total), np.float32)
+    # Log-mass of all ways to the word's end from one place further on, from two, and so on.
+    ahead = np.zeros((longest, len(sizes)))
+    for distance in distances[1:]:
+        n, reach = reaching[distance], min(distance, longest)
+        here = slice(borders[distance], borders[distance + 1])
+        ways = scores[:reach, here] + ahead[:reach, :n]
+        top = ways.max(axis=0)
+        ways = np.exp((ways - top).astype(np.float32))
+        sums = ways.sum(axis=0)
+        chances[:reach, here] = ways / sums
+        ahead[1:, :n] = ahead[:-1, :n]
+        ahead[0, :n] = top + np.log(sums)
+    by_place = np.empty((total, longest), np.float32)
+    by_place[places] = chances.T
+    return Lattice(padded[:total], ids, by_place, np.cumsum(by_place, axis=1), closing)
 
 
 @dataclass
@@ -222,7 +227,7 @@ class Sampler:
         while len(at):
             u = _uniform(key[at], nth[at], place[at] - self.first[word[at]], turn)
             # Sums end at 1 up to rounding; no draw may pass the last possible piece.
-            size = (self.lattice.up_to[place[at]] < np.minimum(u, 1 - 1e-6)[:, None]).sum(axis=1)
+            size = (self.lattice.up_to[place[at]] < np.minimum(u, 1 - 4e-6)[:, None]).sum(axis=1)
             again = np.flatnonzero(tried[at])
             if len(again):
                 chances = self._untried(place[at[again]], tried[at[again]])
@@ -340,6 +345,8 @@ def sample_texts(texts: list[str], keys: np.ndarray, pieces: Pieces, table: np.n
         powers = powers_of_base(int(sizes.max()))
         codes = _char_codes(chars) * powers[np.arange(len(chars)) - np.repeat(starts, sizes)]
         _, sample, distinct = np.unique(np.add.reduceat(codes, starts), return_index=True, return_inverse=True)
+        by_size = np.argsort(-sizes[sample])
+        sample, distinct = sample[by_size], np.argsort(by_size)[distinct]
     else:
         sample = distinct = np.zeros(0, dtype=np.int64)
     n = sizes[sample]
