@@ -35,7 +35,7 @@ from starlens.llm.wordarrays import BASE, mix, powers_of_base, row_chunks, text_
 
 SAMPLES = 2
 MARK = "▁"  # stands for a space; it opens a word
-CHUNK_BYTES = 1 << 19
+CHUNK_BYTES = 3 << 18
 TABLE_BITS = 21
 #: A perturbed value lies at most 37 above its location, for random numbers of 53 bits. A region whose
 #: log-mass is this far below that of the whole space can't be the best one.
@@ -222,12 +222,13 @@ class Sampler:
         """Draw pieces from each place to its word's end: (word, place, size, tried) in text order."""
         steps, turn = [], len(self.found)
         row = self.row_of_word[word]
-        key, nth = self.keys[row], word - self.words[row]
+        keys = mix(self.keys[row] + (word - self.words[row]).astype(np.uint64) * BASE)
         at = np.arange(len(word))
         while len(at):
-            u = _uniform(key[at], nth[at], place[at] - self.first[word[at]], turn)
+            u = _uniform(keys[at] + np.uint64(turn), place[at] - self.first[word[at]])
             # Sums end at 1 up to rounding; no draw may pass the last possible piece.
-            size = (self.lattice.up_to[place[at]] < np.minimum(u, 1 - 4e-6)[:, None]).sum(axis=1)
+            limit = np.minimum(u, 1 - 4e-6).astype(np.float32)
+            size = (self.lattice.up_to[place[at]] >= limit[:, None]).argmax(axis=1)
             again = np.flatnonzero(tried[at])
             if len(again):
                 chances = self._untried(place[at[again]], tried[at[again]])
