@@ -101,16 +101,20 @@ def fit_label_index(labeled: DataFrame) -> LabelIndex:
     return LabelIndex(tuple(n for n, _ in ordered), tuple(c for _, c in ordered))
 
 
+def complete_rows(labeled: DataFrame) -> DataFrame:
+    """Labelled sales with a category and all three features."""
+    return labeled.where(
+        F.col(CATEGORY).isNotNull() & F.col("order_quantity").isNotNull()
+        & F.col("sales_amount").isNotNull() & F.col("freight").isNotNull()
+    )
+
+
 def examples(labeled: DataFrame, index: LabelIndex) -> DataFrame:
     """Rows with a category and all three features, with ``label`` and a ``copy_index``.
 
     Identical sales are numbered so each copy is its own example in the split.
     """
-    complete = labeled.where(
-        F.col(CATEGORY).isNotNull() & F.col("order_quantity").isNotNull()
-        & F.col("sales_amount").isNotNull() & F.col("freight").isNotNull()
-    )
-    numbered = number_copies(complete.select(*SALE_ID, CATEGORY, *FEATURES))
+    numbered = number_copies(complete_rows(labeled).select(*SALE_ID, CATEGORY, *FEATURES))
     # Rows leave a shuffle in no fixed order; models that sample rows per partition (forest
     # bagging) need one, so each partition is sorted by example identity (no extra shuffle).
     numbered = numbered.sortWithinPartitions(*SALE_ID, COPY_INDEX)

@@ -114,8 +114,10 @@ def labeled_summary(star: StarTables) -> DataFrame:
 
 
 def feature_vectors(star: StarTables) -> DataFrame:
-    p = prepare(star, persist=False)
-    return p.examples.select(*ID, "label", dataset.feature_array().alias("features"))
+    """Label and feature vector of every complete sale: a projection after the lookups, without a shuffle."""
+    labeled = dataset.labeled_dataset(star)
+    label = dataset.fit_label_index(labeled).label_of(CATEGORY)
+    return dataset.complete_rows(labeled).select(*ID, label.alias("label"), dataset.feature_array().alias("features"))
 
 
 def train_test_split(star: StarTables, seed: int = 42) -> DataFrame:

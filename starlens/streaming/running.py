@@ -62,9 +62,15 @@ def as_doubles(df: DataFrame) -> DataFrame:
     )
 
 
-def _overwrite(path: str) -> Callable[[DataFrame, int], None]:
+def _write_batch(path: str) -> Callable[[DataFrame, int], None]:
+    """Store each micro-batch's totals under its id, so that readers always find the ones before it.
+
+    The totals are a few rows per batch and go to one file, which appears at once. A replayed batch replaces
+    its own folder only.
+    """
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        as_doubles(batch).write.mode("overwrite").parquet(path)
+        as_doubles(batch).coalesce(1).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
     return write
 
@@ -76,7 +82,7 @@ def run_totals(totals: DataFrame, result_path: str, checkpoint: str, once: bool
     """
     writer = (
         totals.writeStream.outputMode("complete")
-        .foreachBatch(_overwrite(result_path))
+        .foreachBatch(_write_batch(result_path))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if once else writer
@@ -87,7 +93,10 @@ def run_totals(totals: DataFrame, result_path: str, checkpoint: str, once: bool
 
 
 def read_totals(spark: SparkSession, result_path: str) -> DataFrame:
-    return spark.read.parquet(result_path)
+    """The totals after the newest micro-batch."""
+    batches = spark.read.parquet(result_path)
+    newest = batches.agg(F.max("batch")).first()[0]
+    return batches.where(F.col("batch") == F.lit(newest)).drop("batch")
 
 
 # --- running totals per product key, names looked up on read --------------------------------

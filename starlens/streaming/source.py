@@ -10,6 +10,12 @@ from starlens.functions.naming import rename_snake_case
 from starlens.sources.schemas import FACT_INTERNET_SALES
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, in any store that Spark reads."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location).isFile()
+
+
 def sales_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the fact's Parquet files (declared schema, snake-case columns).
 
@@ -19,7 +25,7 @@ def sales_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     reader = spark.readStream.schema(FACT_INTERNET_SALES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if os.path.isfile(path):
+    if _is_file(spark, path):
         folder, name = os.path.split(path)
         stream = reader.option("pathGlobFilter", name).parquet(folder)
     else:
