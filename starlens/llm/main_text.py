@@ -2,8 +2,9 @@
 
 Every paragraph passes points for its length and its commas on to the elements around it, fewer the
 farther away they are. An element's points are discounted by its link density. The best element, or the
-article around it, is kept together with siblings that score well enough. Menus, headers, footers, sidebars,
-notices, adverts, forms, comments and everything that is not text are left out before scoring.
+article around it, is kept together with siblings that score well enough. Headings, paragraphs and bare text beside
+it are judged by their own length and links. Menus, headers, footers, sidebars, notices, adverts, forms, comments and
+everything that is not text are left out before scoring, unless such an element turns out to hold the article.
 
 Null and empty pages, and pages without text, give an empty text. Broken markup is read as far as it goes:
 missing end tags are implied, stray ones ignored, and an unfinished tag at the end is dropped.
@@ -36,6 +37,14 @@ ASIDE_NAMES = re.compile(
     r"|contentinfo|complementary)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Names that tell what an element has beside it, not what it is.
+OTHERS_NAMES = re.compile(r"(?<![\w-])(?:has|with|no|without)[_-][\w-]+", re.IGNORECASE)
+#: Asides that are often longer than the article.
+WORDY_NAMES = re.compile(
+    r"comment|respond|disqus|replies|cookie|consent|notice|footer|contentinfo|sponsor|promo|(?:^|[\s_-])(?:ads?|advert)",
+    re.IGNORECASE,
+)
+WORDY_TAGS = {"footer", "aside", "nav", "dialog"}
 ASIDE_TAGS = {"nav", "header", "footer", "aside", "form", "button", "menu", "dialog", "label", "fieldset"}
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 PARAGRAPH_TAGS = {"p", "pre", "blockquote", "td", "th", "li", "dt", "dd", "h1", "h2", "h3", "h4", "h5", "h6", "figcaption"}
@@ -47,6 +56,10 @@ ARTICLE_TAGS = {"article", "main"}
 #: Start tags that end an open element of the given kinds.
 IMPLIED_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 SIBLING_SHARE = 0.2
+#: A text of fewer letters is no paragraph of an article by itself.
+PARAGRAPH_LETTERS = 25
+#: Paragraphs beside the best element may have links from this length on.
+LINKED_LETTERS = 80
 
 
 class _Element:
@@ -66,23 +79,46 @@ class _Element:
         return at is other
 
 
-def _blocks(page: str) -> list[tuple[_Element, str]]:
-    """(element, text) of every block outside asides, in page order; scores the elements on the way."""
+def _article(element: _Element | None) -> _Element | None:
+    """The innermost article tag around an element."""
+    while element is not None and element.tag not in ARTICLE_TAGS:
+        element = element.parent
+    return element
+
+
+def _blocks(page: str, spared: frozenset[int] = frozenset()) -> tuple[list[tuple[_Element, str, int]], frozenset[int]]:
+    """(element, text, linked letters) of every block outside asides, in page order; scores the elements on the way.
+
+    Also returns the asides that seem to hold the article, by their order in the page. Those in ``spared`` are
+    read like other elements.
+    """
     root = _Element("html", None, False, 0)
     stack, blocks = [root], []
+    marked: list[_Element] = []
+    hidden: dict[int, int] = {}
+    skipped: list[str] = []
+    wordy: dict[int, bool] = {}
+    all_hidden = 0
     parts: list[str] = []
     linked = links = made = 0
 
     def close_block() -> None:
-        nonlocal linked
+        nonlocal linked, all_hidden
+        if skipped:
+            size = len(" ".join("".join(skipped).split()))
+            skipped.clear()
+            if size >= PARAGRAPH_LETTERS:
+                all_hidden += size
+                for element in marked:
+                    hidden[element.order] = hidden.get(element.order, 0) + size
         text = " ".join(html.unescape("".join(parts)).split()) if parts else ""
         parts.clear()
         share, linked = linked, 0
         at: _Element | None = next(e for e in reversed(stack) if e.tag in BLOCK_TAGS)
         if not text or stack[-1].aside:
             return
-        blocks.append((at, text))
-        points = (len(text) >= 25) + text.count(",") + min(len(text) / 100, 3)
+        blocks.append((at, text, min(share, len(text))))
+        points = (len(text) >= PARAGRAPH_LETTERS) + text.count(",") + min(len(text) / 100, 3)
         if at.tag in PARAGRAPH_TAGS and at.parent is not None:
             at.letters += len(text)
             at.linked += min(share, len(text))
@@ -100,10 +136,14 @@ def _blocks(page: str) -> list[tuple[_Element, str]]:
         if text and not stack[-1].aside:
             parts.append(text)
             linked += len(text) if links else 0
+        elif text and not links:
+            skipped.append(text)
 
     def pop_to(index: int) -> None:
         nonlocal links
         links -= sum(e.tag == "a" for e in stack[index:])
+        while marked and marked[-1].order >= stack[index].order:
+            marked.pop()
         del stack[index:]
 
     page = UNREAD.sub(" ", page)
@@ -131,32 +171,50 @@ def _blocks(page: str) -> list[tuple[_Element, str]]:
             if stack[i].tag in BLOCK_TAGS:
                 break
         names = " ".join(filter(None, (x for found in NAMES.findall(tag[3]) for x in found))) if tag[3] else ""
-        aside = stack[-1].aside or name in ASIDE_TAGS or bool(names and name not in ("html", "body") and ASIDE_NAMES.search(names))
         made += 1
-        stack.append(_Element(name, stack[-1], aside, made))
+        own = name in ASIDE_TAGS or bool(
+            names and name not in ("html", "body") and ASIDE_NAMES.search(OTHERS_NAMES.sub(" ", names))
+        )
+        own = own and made not in spared
+        stack.append(_Element(name, stack[-1], stack[-1].aside or own, made))
+        if own:
+            marked.append(stack[-1])
+            wordy[made] = name in WORDY_TAGS or bool(WORDY_NAMES.search(OTHERS_NAMES.sub(" ", names)))
         links += name == "a"
     add(page[at:])
     close_block()
-    return blocks
+    shown = sum(len(text) - share for _, text, share in blocks if len(text) >= PARAGRAPH_LETTERS)
+    most = (shown + all_hidden) / 2
+    if hidden and any(_article(element) for element, _, _ in blocks):
+        return blocks, frozenset()
+    return blocks, frozenset(i for i, size in hidden.items() if size > most and not (blocks and wordy[i]))
+
+
+def _stands_alone(text: str, linked: float) -> bool:
+    """Whether a paragraph or heading beside the article belongs to it."""
+    return 2 * linked < len(text) if len(text) >= LINKED_LETTERS else not linked
 
 
 def main_text(page: str | None) -> str:
     """The blocks of the page's article, one per line, with white space inside a block as single spaces."""
-    blocks = _blocks(page or "")
+    blocks, spared = _blocks(page or "")
+    if spared:
+        blocks, _ = _blocks(page or "", spared)
     if not blocks:
         return ""
     elements = {}
-    for element, _ in blocks:
+    for element, _, _ in blocks:
         at = element
         while at is not None and id(at) not in elements:
             elements[id(at)] = at
             at = at.parent
     best = max(elements.values(), key=lambda e: (e.score(), -e.order))
-    at = best
-    while at is not None and at.tag not in ARTICLE_TAGS:
-        at = at.parent
-    best = at or best
+    article = _article(best)
+    marked = article is not None
+    best = article or best
     least = best.score() * SIBLING_SHARE
+    while not marked and best.parent is not None and best.parent.letters == best.letters:
+        best = best.parent  # a wrapper with no other text
     kept = [best]
     if best.tag != "main":
         kept += [
@@ -164,7 +222,17 @@ def main_text(page: str | None) -> str:
             for e in elements.values()
             if e.parent is best.parent and e is not best and e.parent is not None and e.score() >= least and e.letters > 2 * e.linked
         ]
-    return "\n".join(text for element, text in blocks if any(element.inside(k) for k in kept))
+
+    def beside(element: _Element) -> bool:
+        """Whether the block is a paragraph, heading or bare text next to the best element."""
+        near = element.parent if element.tag in PARAGRAPH_TAGS else element
+        return not marked and near is not None and near is best.parent
+
+    return "\n".join(
+        text
+        for element, text, linked in blocks
+        if any(element.inside(k) for k in kept) or (beside(element) and _stands_alone(text, linked))
+    )
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
