@@ -9,7 +9,8 @@ The index is split into shards of a bounded number of vectors. Each shard is sea
 blocks of queries, and the shards' best are merged. All vectors are indexed.
 
 Vectors that are null, zero, or hold a null or non-finite component take no part, nor do vectors of another
-length than the query's. Ties go to the smaller id. Repeated vectors are neighbours at distance 0.
+length than the query's. Ties go to the smaller id. Equal vectors of different ids are neighbours at distance 0.
+Repeated rows of an id count once, both as queries and as neighbours.
 """
 
 from __future__ import annotations
@@ -105,7 +106,7 @@ def nearest_neighbours(
             .where(good & F.exists("vector", lambda x: x != 0))
         )
 
-    indexed, asked = usable(vectors), usable(queries)
+    indexed, asked = usable(vectors), usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     shards = max(1, -(-indexed.count() // SHARD_ROWS))
     blocks = max(1, -(-asked.count() // QUERY_BLOCK))
     shard = F.pmod(F.xxhash64(F.lit(seed), "vec_id"), F.lit(shards))
@@ -117,7 +118,7 @@ def nearest_neighbours(
     def search(index: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         found = []
         for n, group in asked.groupby(asked["vector"].map(len)):
-            same = index[index["vector"].map(len) == n].sort_values("vec_id")
+            same = index[index["vector"].map(len) == n].drop_duplicates("vec_id").sort_values("vec_id")
             if len(same):
                 forest = PrefixForest(np.stack(same["vector"].to_numpy()), seed=seed)
                 found += forest.nearest(
