@@ -1,11 +1,11 @@
 """Remove passages that repeat across documents, by hashing runs of consecutive sentences.
 
 A sentence ends after a word that closes with ``.``, ``!`` or ``?``, or at a line break. Sentences of more
-than 16 words are divided into parts of at most 16, which count as sentences. Parts begin at words that
-their neighbours single out, so that two copies fall into the same parts even where the words before differ. From every sentence the shortest
-run of two or more sentences with at least 24 words is hashed, forwards and backwards, so that every
-sentence of a repeated passage of 48 or more words lies in a run inside the passage. Runs are joined over the
-whole corpus. All occurrences of a run but the first, by document and place, count as repeated, and the
+than 16 words are divided into parts, which count as sentences. A part begins at the word with the smallest hash
+of any 9 words in a row, so that two copies fall into the same parts wherever 9 words are the same, whatever
+stands before or after. From every sentence the shortest run of two or more sentences with at least 24 words is
+hashed, forwards and backwards. So a repeated passage of 49 or more words inside a long sentence is always
+found, and at most 8 words stay at its start and 9 at its end. Runs are joined over the whole corpus. All occurrences of a run but the first, by document and place, count as repeated, and the
 sentences they cover are removed.
 
 Case and white space do not matter. Null texts stay null and empty ones empty. Repeated rows are documents
@@ -26,8 +26,8 @@ from starlens.llm.wordarrays import BASE, Words, hash_words, mix, powers_of_base
 
 LONGEST_SENTENCE = 16
 RUN_WORDS = 24
-#: A part of a long sentence begins at a word whose hash is the smallest among so many words on either side.
-NEIGHBOURS = 6
+#: A part of a long sentence begins at the word with the smallest hash of any so many words in a row.
+WINDOW = 9
 ENDS = np.zeros(256, dtype=bool)
 ENDS[[*b".!?"]] = True
 INVERSE_BASE = np.uint64(pow(int(BASE), -1, 1 << 64))
@@ -44,13 +44,19 @@ def sentences(text: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
         opens[words.rows[:-1][np.diff(words.rows) > 0]] = True
     first = np.flatnonzero(opens)
     size = np.diff(first, append=total)
-    sentence, smallest = np.repeat(np.arange(len(first)), size), np.repeat(size > LONGEST_SENTENCE, size)
-    for gap in range(1, NEIGHBOURS + 1):
-        smaller = (sentence[:-gap] == sentence[gap:]) & (words.hashes[:-gap] < words.hashes[gap:])
-        larger = (sentence[:-gap] == sentence[gap:]) & (words.hashes[:-gap] > words.hashes[gap:])
-        smallest[:-gap] &= smaller
-        smallest[gap:] &= larger
-        smallest[:gap] = smallest[-gap:] = False
+    sentence, left = np.repeat(np.arange(len(first)), size), np.repeat(size > LONGEST_SENTENCE, size)
+    # How many words in a row around each word have no smaller hash; the last of equal ones counts as smallest.
+    right, around = left.copy(), np.zeros(total, dtype=np.int8)
+    for gap in range(1, WINDOW):
+        same = sentence[:-gap] == sentence[gap:]
+        left[gap:] &= same & (words.hashes[:-gap] >= words.hashes[gap:])
+        right[:-gap] &= same & (words.hashes[:-gap] < words.hashes[gap:])
+        left[:gap] = right[-gap:] = False
+        around += left
+        around += right
+    smallest = around >= WINDOW - 1
+    # One word over and over is cut by length only.
+    smallest[:-1] &= (words.hashes[:-1] != words.hashes[1:]) | (sentence[:-1] != sentence[1:])
     first = np.flatnonzero(opens | smallest)
     place = np.arange(total) - np.repeat(first, np.diff(first, append=total))
     first = np.flatnonzero(place % LONGEST_SENTENCE == 0)
