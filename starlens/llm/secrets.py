@@ -1,8 +1,9 @@
 """Find credentials in texts and tell widely copied examples from owner-specific, live-looking ones.
 
 Candidates are found with regular expressions inside Spark SQL. Every candidate value is hashed, and the
-hashes are counted over the whole corpus by distinct repositories and distinct owners: a value that
-several owners carry is a copied example, a value that only one owner carries looks live.
+hashes are counted over the whole corpus by distinct repositories and distinct owners. A value that many
+owners carry is a copied example. One that few carry looks live: a leaked key is often copied once or twice.
+In a corpus of few owners, half of them are many.
 
 Four kinds of span are reported, with offsets in code points and exclusive ends:
 
@@ -10,9 +11,9 @@ Four kinds of span are reported, with offsets in code points and exclusive ends:
   characters,
 * ``access``: an access-key identifier of 18 or more characters,
 * ``hex``: 16 or more hexadecimal digits,
-* ``opaque``: a run of 20 or more key-like characters mixing digits, capitals and small letters that
-  touches no other span and belongs to a single owner. These are credentials without a telling
-  keyword, and only the corpus-wide count separates them from copied identifiers.
+* ``opaque``: a random-looking run of 20 or more key-like characters mixing digits, capitals and small letters
+  that touches no other span, lies in no URL or path, and is carried by few owners and few repositories. These
+  are credentials without a telling keyword. What many repositories share, even of one owner, is an identifier.
 
 Null and empty texts have no spans. Repeated rows of a document are scanned once and all get its spans. A null owner or repository counts as one owner or repository of its own.
 """
@@ -27,19 +28,33 @@ from starlens.llm.tables import corpus_table
 KEYWORDS = r"(?i)(password|passwd|secret|token|api_?key)"
 ASSIGN = KEYWORDS + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 OPAQUE_CHARS = "[A-Za-z0-9+/_=-]"
+#: URLs and paths, which are read over as a whole. A URL with a password before its host is not.
+ADDRESS = (
+    r"""(?<![A-Za-z0-9])[A-Za-z][A-Za-z0-9+.-]{1,12}://(?![^\s/@]*:[^\s/@]*@)[^\s"'<>()]+"""
+    r"""|(?<![A-Za-z0-9.@-])(?:[A-Za-z0-9-]{1,63}\.){1,5}[a-z]{2,10}/[^\s"'<>()]*"""
+    r"""|(?<![^\s"'(=])(?:~|\.{1,2}|/[A-Za-z0-9_.-]{1,99})/[^\s"'<>()]+"""
+)
+#: Runs of one kind of characters: words and numbers have few, random values many.
+CHUNK = "[A-Z]?[a-z]+|[A-Z]+|[0-9]+"
+LONGEST_CHUNKS = 3.5
+LEAST_RANDOM = 12
 #: kind -> (pattern, position in the order of kinds). Runs are greedy, so a minimum length inside the
 #: pattern finds the same runs as a filter on their length.
 PATTERNS = {
     "assign": ASSIGN,
     "access": "AKIA[A-Z0-9]{14,}",
     "hex": "[0-9a-f]{16,}",
-    "opaque": f"(?<!{OPAQUE_CHARS}){OPAQUE_CHARS}{{20,}}",
+    "opaque": f"{ADDRESS}|(?<!{OPAQUE_CHARS}){OPAQUE_CHARS}{{20,}}",
 }
 BASE_KINDS = ("assign", "access", "hex")
 MIN_ASSIGNED = 12
 #: A text without a match of this has no span of any kind.
 ANY_CANDIDATE = KEYWORDS + r"""["']?\x20*[:=]|(?-i:AKIA[A-Z0-9]{14}|[0-9a-f]{16})|""" + OPAQUE_CHARS + "{20}"
 MASK = "[secret]"
+#: From so many owners on, a value is widely copied.
+EXAMPLE_OWNERS = 5
+#: From so many repositories on, an opaque value is an identifier.
+SHARED_REPOS = 20
 
 
 def _matches(kind: str) -> Column:
@@ -61,6 +76,17 @@ def _matches(kind: str) -> Column:
     )
 
 
+def _looks_random(value: Column) -> Column:
+    """Whether an opaque match is no address and mixes its characters as words and numbers do not."""
+    plain = f"(?<![A-Za-z0-9])(?:{CHUNK})(?![A-Za-z0-9])"
+    rest = F.regexp_replace(F.regexp_replace(value, plain, ""), "[^A-Za-z0-9]", "")
+    return (
+        ~value.rlike(f"^(?:{ADDRESS})")
+        & (F.length(rest) >= LEAST_RANDOM)
+        & (F.regexp_count(rest, F.lit(CHUNK)) * LONGEST_CHUNKS >= F.length(rest))
+    )
+
+
 def candidate_spans(documents: DataFrame, id_col: str, repo_col: str, owner_col: str, text_col: str) -> DataFrame:
     """(row_id, doc_id, repo, owner, kind, rank, start, end, value) of every pattern match that is long enough."""
     texts = documents.select(
@@ -81,6 +107,7 @@ def candidate_spans(documents: DataFrame, id_col: str, repo_col: str, owner_col:
         "start", F.col("end") - F.length("match")
     )
     mixed = F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Z]") & F.col("value").rlike("[a-z]")
+    mixed &= _looks_random(F.col("value"))
     return spans.where(
         ((F.col("kind") != "assign") | (F.length("value") >= MIN_ASSIGNED)) & ((F.col("kind") != "opaque") | mixed)
     ).select("doc_id", "repo", "owner", "kind", "rank", "start", "end", "value")
@@ -111,17 +138,21 @@ def secret_spans(
     repo_col: str = "doc_id",
     owner_col: str = "source",
     text_col: str = "text",
-    example_owners: int = 2,
+    example_owners: int = EXAMPLE_OWNERS,
+    shared_repos: int = SHARED_REPOS,
 ) -> DataFrame:
     """One row per span: (doc_id, kind, rank, start, end, value_hash, n_repos, n_owners, live).
 
-    ``live`` holds when fewer than ``example_owners`` owners carry the value.
+    ``live`` holds when fewer than ``example_owners`` owners carry the value, or fewer than half of all owners
+    where that is less, but at least two. Opaque values must also be in fewer than ``shared_repos`` repositories.
     """
+    owners = documents.select(F.col(owner_col).alias("owner")).distinct().count()
+    bar = min(example_owners, max(2, -(-owners // 2)))
     spans = candidate_spans(documents, id_col, repo_col, owner_col, text_col)
     judged = (
         spans.withColumn("value_hash", _value_hash())
         .join(ownership(spans), "value_hash")
-        .withColumn("live", F.col("n_owners") < example_owners)
+        .withColumn("live", (F.col("n_owners") < bar) & ((F.col("kind") != "opaque") | (F.col("n_repos") < shared_repos)))
         .where(F.col("live") | (F.col("kind") != "opaque"))
     )
     # An opaque run inside or across another kind's span is that span's own value.
