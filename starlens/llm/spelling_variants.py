@@ -81,18 +81,20 @@ def neighbours(words: DataFrame) -> DataFrame:
     # The first of the words with a replaced letter has the one after it as its best neighbour.
     second = F.when(F.lead(edited).over(in_order), F.lead(entry).over(in_order))
     replaced = F.when(F.col("first.word") == F.col("word"), F.col("second")).otherwise(F.col("first"))
-    found = rotations(words).withColumns({
-        "n_edited": n_edited, "first": first, "second": second,
-        "n_longer": n_longer, "best_longer": best_longer, "shorter": shorter,
+    # The ordered window comes first, so that one sort serves all.
+    found = rotations(words).withColumn("second", second).withColumns({
+        "n_edited": n_edited, "first": first, "n_longer": n_longer, "best_longer": best_longer, "shorter": shorter,
     })
     has_shorter = F.col("meets_shorter") & F.col("shorter").isNotNull()
     n_near = F.when(edited, F.col("n_edited") - 1 + has_shorter.cast("int")).otherwise(F.col("n_longer"))
     best = F.when(edited, F.least(replaced, F.when(has_shorter, F.col("shorter")))).otherwise(F.col("best_longer"))
-    return (
-        found.select("word", "n", n_near.alias("n_near"), best.alias("best"))
-        .groupBy("word", "n").agg(F.sum("n_near").alias("n_near"), F.min("best").alias("best"))
-        .select("word", "n", "n_near", (-F.col("best.minus_n")).alias("best_n"), F.col("best.word").alias("best"))
+    near = (
+        found.select("word", n_near.alias("n_near"), best.alias("best"))
+        .where(F.col("n_near") > 0)
+        .groupBy("word").agg(F.sum("n_near").alias("n_near"), F.min("best").alias("best"))
+        .select("word", "n_near", (-F.col("best.minus_n")).alias("best_n"), F.col("best.word").alias("best"))
     )
+    return words.join(near, "word", "left").fillna(0, ["n_near"])
 
 
 def with_roots(forms: DataFrame) -> DataFrame:
