@@ -11,25 +11,32 @@ from pyspark.sql import DataFrame, SparkSession
 from starlens.ml import dataset as ml_dataset
 from starlens.ml import next_purchase, workflow
 from starlens.plans import (
+    active_customers,
     approximate,
     baskets,
     cleaning,
+    concentration,
+    costs,
     customers,
+    fields,
     forecast,
     hierarchy,
+    open_orders,
     quality,
     reports,
     segments,
+    versions,
+    visits,
     wide,
 )
 from starlens.sources import csv_files, ingest
-from starlens.sources.schemas import STAR_SCHEMAS
+from starlens.sources.schemas import OTHER_SCHEMAS, STAR_SCHEMAS
 from starlens.sources.tables import StarTables, load_raw, load_star, read_table
 from starlens.sources.writers import write_counted
-from starlens.storage import fresh_dir
+from starlens.storage import fresh_dir, stored
 from starlens.streaming import ingest as stream_ingest
-from starlens.streaming import running
-from starlens.streaming.source import sales_stream
+from starlens.streaming import events, keyed_store, order_lines, running
+from starlens.streaming.source import sales_stream, table_stream
 from starlens.functions.naming import snake_case_names
 from starlens.sources.tables import table_path
 
@@ -220,6 +227,36 @@ def sampled_sales_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approximate.sampled_sales_points(load_star(spark, tables_dir))
 
 
+def revenue_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return concentration.revenue_concentration(load_star(spark, tables_dir))
+
+
+def sales_version_in_force(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return versions.sales_version_in_force(load_star(spark, tables_dir))
+
+
+def fill_missing_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return costs.fill_missing_costs(load_star(spark, tables_dir))
+
+
+def orders_open_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return open_orders.orders_open_together(load_star(spark, tables_dir))
+
+
+def rolling_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a summary of each day's customers, then answer every 30-day range from these."""
+    daily = stored(active_customers.daily_customers(load_star(spark, tables_dir).sales), "daily_customers")
+    return active_customers.rolling_active_customers(daily)
+
+
+def event_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.event_visits(read_table(spark, tables_dir, "events"))
+
+
+def event_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fields.field_profile(read_table(spark, tables_dir, "events"), "props")
+
+
 # --- category prediction ----------------------------------------------------------------------
 
 
@@ -341,3 +378,29 @@ def streaming_daily_sales(spark: SparkSession, tables_dir: str, run_dir: str | N
     stream = sales_stream(spark, table_path(tables_dir, "fact_internet_sales"))
     running.run_totals(running.daily_totals(stream), result, checkpoint)
     return running.read_totals(spark, result)
+
+
+def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return table_stream(spark, table_path(tables_dir, name), OTHER_SCHEMAS[name])
+
+
+def streaming_event_counts(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Events per hour and type, each event once, from a stream of events."""
+    table, checkpoint = _stream_run(spark, "streaming_event_counts", run_dir)
+    keyed_store.run(events.hourly_counts(_stream(spark, tables_dir, "events")), table, checkpoint)
+    return events.read_hourly_counts(spark, table)
+
+
+def streaming_quiet_users(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Users without an event for 48 hours, and when they came back, from a stream of events."""
+    table, checkpoint = _stream_run(spark, "streaming_quiet_users", run_dir)
+    keyed_store.run(events.user_activity(_stream(spark, tables_dir, "events")), table, checkpoint)
+    return events.read_quiet_users(spark, table)
+
+
+def streaming_order_lines(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Order lines with their orders, from a stream of each."""
+    table, checkpoint = _stream_run(spark, "streaming_order_lines", run_dir)
+    matches = order_lines.matched_lines(_stream(spark, tables_dir, "orders"), _stream(spark, tables_dir, "lineitem"))
+    keyed_store.run(matches, table, checkpoint, mode="append")
+    return order_lines.read_matched_lines(spark, table)

@@ -84,6 +84,24 @@ DIM_DATE = _schema(
     "FiscalQuarter int, FiscalYear int"
 )
 
+# Activity and order tables beside the star: user events, and orders with their lines.
+EVENTS = _schema(
+    "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string"
+)
+
+ORDERS = _schema(
+    "o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double,"
+    "o_orderdate timestamp_ntz, o_orderpriority string"
+)
+
+LINEITEM = _schema(
+    "l_orderkey bigint, l_partkey bigint, l_suppkey bigint, l_linenumber int, l_quantity double,"
+    "l_extendedprice double, l_discount double, l_tax double, l_returnflag string,"
+    "l_linestatus string, l_shipdate timestamp_ntz"
+)
+
+OTHER_SCHEMAS: dict[str, StructType] = {"events": EVENTS, "orders": ORDERS, "lineitem": LINEITEM}
+
 # Table name as stored -> declared schema, in load order.
 STAR_SCHEMAS: dict[str, StructType] = {
     "fact_internet_sales": FACT_INTERNET_SALES,

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from starlens.functions.naming import rename_snake_case
-from starlens.sources.schemas import STAR_SCHEMAS
+from starlens.sources.schemas import OTHER_SCHEMAS, STAR_SCHEMAS
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -18,8 +18,9 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str, declared: bool = True) -> DataFrame:
     """Read one table as stored (CamelCase columns), with its declared schema when known."""
     reader = spark.read
-    if declared and name in STAR_SCHEMAS:
-        reader = reader.schema(STAR_SCHEMAS[name])
+    schema = STAR_SCHEMAS.get(name) or OTHER_SCHEMAS.get(name)
+    if declared and schema is not None:
+        reader = reader.schema(schema)
     return reader.parquet(table_path(tables_dir, name))
 
 

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 BATCH = "batch"
 
@@ -28,6 +29,19 @@ def write_batch(table: str, rows: DataFrame, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(os.path.join(updates_path(table), f"{BATCH}={batch_id}"))
 
 
+def run(rows: DataFrame, table: str, checkpoint: str, mode: str = "update", once: bool = True) -> StreamingQuery:
+    """Store what each micro-batch of the streamed ``rows`` puts out; with ``once``, take what is there and stop."""
+    writer = (
+        rows.writeStream.outputMode(mode)
+        .foreachBatch(lambda batch, batch_id: write_batch(table, batch, batch_id))
+        .option("checkpointLocation", checkpoint)
+    )
+    query = (writer.trigger(availableNow=True) if once else writer).start()
+    if once:
+        query.awaitTermination()
+    return query
+
+
 def newest(df: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]) -> DataFrame:
     """One row per key: the one with the largest ``order`` (ties must be identical rows)."""
     row = F.max_by(F.struct(*[F.col(c) for c in columns]), F.col(order)).alias("_row")
@@ -37,8 +51,10 @@ def newest(df: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as fault:
+        if fault.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def latest_snapshot(spark: SparkSession, table: str) -> tuple[int, str] | None:

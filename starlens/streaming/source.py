@@ -1,10 +1,11 @@
-"""The order-line fact as a stream of files."""
+"""Tables as streams of files."""
 
 from __future__ import annotations
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from starlens.functions.naming import rename_snake_case
 from starlens.sources.schemas import FACT_INTERNET_SALES
@@ -16,18 +17,23 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location).isFile()
 
 
-def sales_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the fact's Parquet files (declared schema, snake-case columns).
+def table_stream(
+    spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream a table's Parquet files.
 
     ``path`` is a folder of Parquet files, or one Parquet file, in which case its folder is
     watched for files of that name.
     """
-    reader = spark.readStream.schema(FACT_INTERNET_SALES)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if _is_file(spark, path):
         folder, name = os.path.split(path)
-        stream = reader.option("pathGlobFilter", name).parquet(folder)
-    else:
-        stream = reader.parquet(path)
-    return rename_snake_case(stream)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
+
+
+def sales_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the fact's Parquet files (declared schema, snake-case columns)."""
+    return rename_snake_case(table_stream(spark, path, FACT_INTERNET_SALES, max_files_per_trigger))

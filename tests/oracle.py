@@ -7,12 +7,12 @@ import os
 
 import duckdb
 
-from starlens.sources.schemas import STAR_TABLES
+from starlens.sources.schemas import OTHER_SCHEMAS, STAR_TABLES
 
 
 def duckdb_rows(tables_dir: str, sql: str, extra_tables=()):
     con = duckdb.connect()
-    for name in (*STAR_TABLES, *extra_tables):
+    for name in (*STAR_TABLES, *OTHER_SCHEMAS, *extra_tables):
         path = os.path.join(tables_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
