@@ -33,7 +33,7 @@ from starlens.sources import csv_files, ingest
 from starlens.sources.schemas import OTHER_SCHEMAS, STAR_SCHEMAS
 from starlens.sources.tables import StarTables, load_raw, load_star, read_table
 from starlens.sources.writers import write_counted
-from starlens.storage import fresh_dir, stored
+from starlens.storage import dir_for_inputs, fresh_dir, stored
 from starlens.streaming import ingest as stream_ingest
 from starlens.streaming import events, keyed_store, order_lines, running
 from starlens.streaming.source import sales_stream, table_stream
@@ -312,12 +312,19 @@ def category_classifier_benchmark(spark: SparkSession, tables_dir: str) -> DataF
     return workflow.classifier_benchmark(spark, load_star(spark, tables_dir))
 
 
+def _tuned_forest(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Candidates and test metrics; both jobs share one search as long as the tables don't change."""
+    paths = [table_path(tables_dir, name) for name in STAR_SCHEMAS]
+    folder = dir_for_inputs(spark, "tuned_forest", paths)
+    return workflow.tuned_forest_results(load_star(spark, tables_dir), folder)
+
+
 def tuned_forest_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return workflow.tuned_forest_search(spark, load_star(spark, tables_dir))
+    return _tuned_forest(spark, tables_dir)[0]
 
 
 def tuned_forest_test_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return workflow.tuned_forest_test_metrics(spark, load_star(spark, tables_dir))
+    return _tuned_forest(spark, tables_dir)[1]
 
 
 def forest_grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -329,11 +336,11 @@ def next_purchase_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch_score_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train and store the category model, then load it back and score every sale."""
+    """Train and store the category model, then load it back, score every sale and write the scores."""
     star = load_star(spark, tables_dir)
     path = fresh_dir(spark, "category_model")
     workflow.store_category_model(star, path)
-    return workflow.batch_score_sales(load_star(spark, tables_dir), path)
+    return workflow.write_scores(load_star(spark, tables_dir), path, fresh_dir(spark, "scored_sales"))
 
 
 # --- streaming --------------------------------------------------------------------------------

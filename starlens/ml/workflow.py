@@ -15,24 +15,30 @@ from starlens.operators.copies import COPY_INDEX
 from starlens.operators.sampling import bernoulli
 from starlens.sources.schemas import SALE_ID
 from starlens.sources.tables import StarTables
-from starlens.storage import fresh_dir
+from starlens.sources.writers import write_counted
+from starlens.storage import stored, written
 
 ID = list(SALE_ID)
 #: Examples that one task works on when a model is fitted.
 ROWS_PER_TASK = 50_000
-#: Most training examples that a model is fitted on; beyond it, a seeded sample is taken. Scores always
-#: cover all test examples.
+#: Most training examples that a model is fitted on if it passes over them many times (forests, boosted trees,
+#: logistic regression); beyond it, a seeded sample is taken. Naive Bayes needs one pass and always takes all.
+#: Scores always cover all test examples.
 MAX_FIT_ROWS = 5_000_000
 
 
 @dataclass(frozen=True)
 class Prepared:
-    """Label index, all examples and the seeded split shared by every model."""
+    """Label index, all examples and the seeded split shared by every model.
+
+    ``fitted`` holds the training examples for models that pass over them many times.
+    """
 
     index: LabelIndex
     examples: DataFrame
     train: DataFrame
     test: DataFrame
+    fitted: DataFrame
 
     def release(self) -> None:
         self.examples.unpersist()
@@ -54,9 +60,10 @@ def prepare(star: StarTables, seed: int = 42, persist: bool = True) -> Prepared:
         ex = ex.repartition(tasks, *ID).sortWithinPartitions(*ID, COPY_INDEX)
         ex = ex.persist(StorageLevel.MEMORY_AND_DISK)
     train, test = dataset.train_test(ex, seed)
+    fitted = train
     if total > MAX_FIT_ROWS:
-        train = train.where(bernoulli(seed, [*ID, COPY_INDEX], MAX_FIT_ROWS / total, salt="fit"))
-    return Prepared(index, ex, train, test)
+        fitted = train.where(bernoulli(seed, [*ID, COPY_INDEX], MAX_FIT_ROWS / total, salt="fit"))
+    return Prepared(index, ex, train, test, fitted)
 
 
 def category_label_index(spark: SparkSession, star: StarTables) -> DataFrame:
@@ -130,29 +137,34 @@ def _predict(p: Prepared, model: PipelineModel) -> DataFrame:
 
 
 def random_forest_model(p: Prepared) -> PipelineModel:
-    return models.fit(models.random_forest(), p.train)
+    return models.fit(models.random_forest(), p.fitted)
 
 
-def random_forest_predictions(star: StarTables) -> DataFrame:
+def _stored_predictions(star: StarTables, estimator) -> DataFrame:
+    """Test predictions of a fitted estimator, stored so that the cached examples can be released."""
     p = prepare(star)
-    return _predict(p, random_forest_model(p))
+    predicted = stored(_predict(p, models.fit(estimator, p.fitted)), "predictions")
+    p.release()
+    return predicted
+
+
+def random_forest_predictions(star: StarTables) -> DataFrame:
+    return _stored_predictions(star, models.random_forest())
 
 
 def logistic_regression_predictions(star: StarTables) -> DataFrame:
-    p = prepare(star)
-    return _predict(p, models.fit(models.logistic_regression(), p.train))
+    return _stored_predictions(star, models.logistic_regression())
 
 
 def boosted_tree_predictions(star: StarTables) -> DataFrame:
-    p = prepare(star)
-    return _predict(p, models.fit(models.boosted_trees(), p.train))
+    return _stored_predictions(star, models.boosted_trees())
 
 
 def naive_bayes_predictions(star: StarTables) -> DataFrame:
-    p = prepare(star)
-    train, test = models.non_negative(p.train), models.non_negative(p.test)
-    nb = models.fit_naive_bayes(train)
-    return test.select(*ID, "label", nb.prediction().alias("prediction"))
+    """Predictions of the test examples without negative features, from a fit on all such training examples."""
+    p = prepare(star, persist=False)
+    nb = models.fit_naive_bayes(models.non_negative(p.train))
+    return models.non_negative(p.test).select(*ID, "label", nb.prediction().alias("prediction"))
 
 
 def forest_weighted_metrics(star: StarTables) -> DataFrame:
@@ -175,42 +187,47 @@ def forest_feature_importance(spark: SparkSession, star: StarTables) -> DataFram
 
 
 def classifier_benchmark(spark: SparkSession, star: StarTables) -> DataFrame:
-    """Accuracy of forest, logistic regression and naive Bayes on one shared split."""
+    """Accuracy of forest, logistic regression and naive Bayes on the same test examples.
+
+    Naive Bayes is fitted without the few examples that have negative features, but scored on all.
+    """
     p = prepare(star)
     scores = {
         "random_forest": metrics.accuracy(_predict(p, random_forest_model(p))),
         "logistic_regression": metrics.accuracy(
-            _predict(p, models.fit(models.logistic_regression(), p.train))
+            _predict(p, models.fit(models.logistic_regression(), p.fitted))
         ),
     }
     nb = models.fit_naive_bayes(models.non_negative(p.train))
-    nb_test = models.non_negative(p.test).select("label", nb.prediction().alias("prediction"))
-    scores["naive_bayes"] = metrics.accuracy(nb_test)
+    scores["naive_bayes"] = metrics.accuracy(p.test.select("label", nb.prediction().alias("prediction")))
     p.release()
     best = min(scores, key=lambda m: (-scores[m], m))
     rows = [(m, s, m == best) for m, s in scores.items()]
     return spark.createDataFrame(rows, "model string, accuracy double, is_best boolean")
 
 
-def tuned_forest(star: StarTables, seed: int = 42) -> tuple[Prepared, tuning.SearchResult]:
-    p = prepare(star, seed)
-    cands = [tuning.Candidate(t, d) for t in tuning.TREES for d in tuning.DEPTHS]
-    return p, tuning.grid_search(p.train, cands, folds=3, seed=seed)
-
-
-def tuned_forest_search(spark: SparkSession, star: StarTables) -> DataFrame:
-    """Every candidate's accuracy; the refitted best one's test metrics are written beside it.
+def tuned_forest_results(star: StarTables, folder: str, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """The candidates of the tuned forest's search, and the refitted best one's test metrics.
 
-    The metrics go to a one-row table in a fresh folder of the job under the shared root.
+    Both tables are kept in ``folder``. A search that is already there is read, not run again.
     """
-    p, result = tuned_forest(star)
-    best_test_metrics(spark, p, result).write.parquet(fresh_dir(spark, "tuned_forest_search"))
-    p.release()
-    rows = [
-        (c.num_trees, c.max_depth, m, c == result.best)
-        for c, m in zip(result.candidates, result.mean_accuracy)
-    ]
-    return spark.createDataFrame(rows, "num_trees int, max_depth int, mean_cv_accuracy double, is_best boolean")
+    spark = star.sales.sparkSession
+    grid = "-".join(map(str, ["trees", *tuning.TREES, "depths", *tuning.DEPTHS, "seed", seed]))
+    candidates, test_metrics = f"{folder}/{grid}/candidates", f"{folder}/{grid}/test_metrics"
+    if written(spark, candidates) is None:
+        p = prepare(star, seed)
+        cands = [tuning.Candidate(t, d) for t in tuning.TREES for d in tuning.DEPTHS]
+        result = tuning.grid_search(p.fitted, cands, folds=3, seed=seed)
+        best_test_metrics(spark, p, result).write.mode("overwrite").parquet(test_metrics)
+        p.release()
+        rows = [
+            (c.num_trees, c.max_depth, m, c == result.best)
+            for c, m in zip(result.candidates, result.mean_accuracy)
+        ]
+        schema = "num_trees int, max_depth int, mean_cv_accuracy double, is_best boolean"
+        # One file, written last: it appears when all is there.
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(candidates)
+    return spark.read.parquet(candidates), spark.read.parquet(test_metrics)
 
 
 def best_test_metrics(spark: SparkSession, p: Prepared, result: tuning.SearchResult) -> DataFrame:
@@ -225,20 +242,13 @@ def best_test_metrics(spark: SparkSession, p: Prepared, result: tuning.SearchRes
     )
 
 
-def tuned_forest_test_metrics(spark: SparkSession, star: StarTables) -> DataFrame:
-    p, result = tuned_forest(star)
-    scored = best_test_metrics(spark, p, result)
-    p.release()
-    return scored
-
-
 def forest_grid_search(spark: SparkSession, star: StarTables, seed: int = 42) -> DataFrame:
     p = prepare(star, seed)
     cands = [
         tuning.Candidate(t, d, s)
         for t in tuning.TREES for d in tuning.DEPTHS for s in tuning.MIN_SPLIT_SIZES
     ]
-    result = tuning.grid_search(p.train, cands, folds=5, seed=seed)
+    result = tuning.grid_search(p.fitted, cands, folds=5, seed=seed)
     p.release()
     rows = [
         (c.num_trees, c.max_depth, c.min_split_size, m, c == result.best)
@@ -264,6 +274,10 @@ def store_category_model(star: StarTables, path: str) -> None:
         raise RuntimeError("the stored model predicts differently from the trained one")
 
 
-def batch_score_sales(star: StarTables, path: str) -> DataFrame:
-    """Load the stored model and predict a category name for every scorable sale."""
-    return scoring.score(scoring.load(path), star.sales)
+def write_scores(star: StarTables, model_path: str, path: str) -> DataFrame:
+    """Load the stored model, write a category name for every scorable sale to ``path``, and read it back."""
+    written_rows = write_counted(scoring.score(scoring.load(model_path), star.sales), path)
+    expected = scoring.scorable(star.sales).count()
+    if written_rows != expected:
+        raise RuntimeError(f"{written_rows} sales were scored, {expected} can be")
+    return star.sales.sparkSession.read.parquet(path)

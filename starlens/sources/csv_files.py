@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import operator
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +27,6 @@ CSV_READ_OPTIONS = {
     "inferSchema": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
@@ -37,9 +38,21 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read headered CSV, inferring column types unless a schema is declared."""
-    reader = spark.read.options(**CSV_READ_OPTIONS)
+def has_line_breaks(df: DataFrame) -> bool:
+    """Whether any text value holds a line break, which keeps CSV files from being split."""
+    texts = [F.col(f.name).rlike("[\r\n]") for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return bool(texts) and not df.where(functools.reduce(operator.or_, texts)).isEmpty()
+
+
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, line_breaks: bool = True
+) -> DataFrame:
+    """Read headered CSV, inferring column types unless a schema is declared.
+
+    Fields may hold line breaks; each file is then read by one task. Without any (``line_breaks=False``), large
+    files are split among many.
+    """
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", line_breaks)
     if schema is not None:
         reader = reader.schema(schema).option("inferSchema", "false")
     return reader.csv(path)
@@ -68,7 +81,7 @@ def csv_round_trip(spark: SparkSession, name: str, df: DataFrame, folder: str) -
     """
     path = os.path.join(folder, name)
     write_csv(df, path)
-    back = read_csv(spark, path)
+    back = read_csv(spark, path, line_breaks=has_line_breaks(df))
     text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     names_match = back.columns == df.columns
     rows_read = back.count()

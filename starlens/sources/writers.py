@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -19,7 +19,3 @@ def write_counted(df: DataFrame, path: str, mode: str = "errorifexists") -> int:
     if produced != stored:
         raise RuntimeError(f"{path}: wrote {produced} rows but {stored} are stored")
     return stored
-
-
-def read_written(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)

@@ -11,7 +11,9 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -55,3 +57,21 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing has been written there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as fault:
+        if fault.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def dir_for_inputs(spark: SparkSession, job: str, paths: list[str]) -> str:
+    """A folder of ``job`` that is the same as long as the files at ``paths`` stay as they are."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    code = F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")
+    n, total = files.agg(F.count("path"), F.sum(code)).first()
+    return os.path.join(shared_root(spark), "starlens", job, f"inputs-{n}-{total}")

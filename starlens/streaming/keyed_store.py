@@ -13,11 +13,12 @@ import os
 import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starlens.storage import written
+
 BATCH = "batch"
 
 
@@ -48,18 +49,9 @@ def newest(df: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str
     return df.groupBy(*keys).agg(row).select(*[F.col(f"_row.{c}").alias(c) for c in columns])
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as fault:
-        if fault.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-
-
 def latest_snapshot(spark: SparkSession, table: str) -> tuple[int, str] | None:
     """(last batch folded in, folder) of the newest completed snapshot, if any."""
-    log = _read_or_none(spark, os.path.join(table, "compactions"))
+    log = written(spark, os.path.join(table, "compactions"))
     if log is None:
         return None
     row = log.orderBy(F.desc("upto")).limit(1).first()
@@ -69,7 +61,7 @@ def latest_snapshot(spark: SparkSession, table: str) -> tuple[int, str] | None:
 def stored_rows(spark: SparkSession, table: str, columns: Sequence[str], upto: int | None = None) -> DataFrame | None:
     """Snapshot rows plus newer update rows (``columns`` and ``batch``), or None if empty."""
     snapshot = latest_snapshot(spark, table)
-    updates = _read_or_none(spark, updates_path(table))
+    updates = written(spark, updates_path(table))
     parts = []
     if snapshot is not None:
         snap = spark.read.parquet(snapshot[1])
@@ -92,7 +84,7 @@ def compact(
     spark: SparkSession, table: str, keys: Sequence[str], order: str, columns: Sequence[str]
 ) -> str | None:
     """Fold every stored update into a new logged snapshot; returns its folder."""
-    updates = _read_or_none(spark, updates_path(table))
+    updates = written(spark, updates_path(table))
     if updates is None:
         return None
     upto = updates.agg(F.max(BATCH)).first()[0]
@@ -114,7 +106,7 @@ def read_newest(
     """The newest row per key; a snapshot with no later updates is returned as stored."""
     snapshot = latest_snapshot(spark, table)
     if snapshot is not None:
-        updates = _read_or_none(spark, updates_path(table))
+        updates = written(spark, updates_path(table))
         newer = None if updates is None else updates.where(F.col(BATCH) > snapshot[0]).limit(1)
         if newer is None or newer.count() == 0:
             return spark.read.parquet(snapshot[1]).select(*columns)

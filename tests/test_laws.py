@@ -1,6 +1,8 @@
 """Queries without exact SQL, checked against exact counterparts and statistical laws."""
 
 import math
+import os
+import tempfile
 
 import duckdb
 import pytest
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from starlens import jobs
 from starlens.operators.copies import number_copies
 from starlens.plans import approximate, reports
+from starlens.sources import csv_files
 from starlens.sources.tables import load_star, table_path
 from tests.conftest import tables
 
@@ -110,3 +113,19 @@ def test_wide_table_keeps_every_sale(spark, scale):
     totals = wide.agg(F.count(F.lit(1)), F.sum(F.col("sales_amount").cast("decimal(38,4)"))).first()
     expected = star.sales.agg(F.count(F.lit(1)), F.sum(F.col("sales_amount").cast("decimal(38,4)"))).first()
     assert tuple(totals) == tuple(expected)
+
+
+def test_large_csv_file_without_line_breaks_is_split(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="starlens-csv-"), "numbers")
+    numbers = spark.range(200_000).select("id", F.concat(F.lit('a "quoted", '), "id").alias("text"))
+    csv_files.write_csv(numbers.coalesce(1), path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    try:
+        assert not csv_files.has_line_breaks(numbers)
+        assert csv_files.has_line_breaks(spark.createDataFrame([("a", 1), ("b\nc", 2)], "text string, id int"))
+        split = csv_files.read_csv(spark, path, numbers.schema, line_breaks=False)
+        assert split.select(F.spark_partition_id()).distinct().count() > 3
+        assert split.exceptAll(numbers).isEmpty() and split.count() == numbers.count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

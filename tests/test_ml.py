@@ -159,7 +159,9 @@ def test_stored_model_scores_every_sale_with_names(spark):
     star = load_star(spark, tables("sf0.001"))
     path = os.path.join(tempfile.mkdtemp(prefix="starlens-model-"), "model")
     workflow.store_category_model(star, path)
-    scored = workflow.batch_score_sales(load_star(spark, tables("sf0.001")), path)
+    target = os.path.join(tempfile.mkdtemp(prefix="starlens-scores-"), "scores")
+    workflow.write_scores(load_star(spark, tables("sf0.001")), path, target)
+    scored = spark.read.parquet(target)
     expected = scoring.scorable(star.sales).count()
     assert scored.count() == expected
     p = workflow.prepare(star, persist=False)

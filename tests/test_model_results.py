@@ -1,8 +1,12 @@
 """Model results on the sales tables: they have no exact answer, so laws and the majority share test them."""
 
+import math
+
 import pytest
+from pyspark.sql import functions as F
 
-from starlens.ml import workflow
+from starlens import jobs
+from starlens.ml import tuning, workflow
 from starlens.sources.tables import load_star
 from tests.conftest import tables
 
@@ -22,8 +26,55 @@ def test_benchmark_names_the_most_accurate_model(spark):
     assert len(best) == 1 and best[0].accuracy == max(r.accuracy for r in rows)
 
 
-def test_forest_beats_the_majority_share(spark):
-    predicted = workflow.random_forest_predictions(load_star(spark, tables("sf0.01"))).select("label", "prediction").collect()
+@pytest.mark.parametrize("model", ["random_forest", "boosted_tree"])
+def test_trees_beat_the_majority_share(spark, model):
+    predict = getattr(workflow, f"{model}_predictions")
+    predicted = predict(load_star(spark, tables("sf0.01"))).select("label", "prediction").collect()
     labels = [r.label for r in predicted]
     majority = max(labels.count(label) for label in set(labels)) / len(labels)
     assert sum(r.label == r.prediction for r in predicted) / len(labels) > majority
+
+
+def test_naive_bayes_takes_all_rows_without_negative_features(spark, monkeypatch):
+    star = load_star(spark, tables("sf0.001"))
+    # Some made-up returns, so that negative amounts occur among training and test sales.
+    returned = F.when(F.col("sales_order_line_number") == 2, -F.col("sales_amount")).otherwise(F.col("sales_amount"))
+    star = star.replace(sales=star.sales.withColumn("sales_amount", returned))
+    found = sorted(map(tuple, workflow.naive_bayes_predictions(star).collect()))
+    monkeypatch.setattr(workflow, "MAX_FIT_ROWS", 50)
+    assert sorted(map(tuple, workflow.naive_bayes_predictions(star).collect())) == found
+
+    p = workflow.prepare(star, persist=False)
+    assert p.fitted.count() < p.train.count() / 2
+    kept = [r for r in p.test.collect() if min(r.order_quantity, r.sales_amount, r.freight) >= 0]
+    assert 0 < len(kept) < p.test.count() and len(found) == len(kept)
+    shares, sums = {}, {}
+    for r in p.train.collect():
+        x = (r.order_quantity, r.sales_amount, r.freight)
+        if min(x) >= 0:
+            shares[r.label] = shares.get(r.label, 0) + 1
+            sums[r.label] = [a + b for a, b in zip(sums.get(r.label, (0, 0, 0)), x)]
+    scores = {}
+    for label, n in shares.items():
+        total = sum(sums[label]) + 3
+        scores[label] = math.log(n / sum(shares.values())), [math.log((s + 1) / total) for s in sums[label]]
+
+    def best(r):
+        x = (r.order_quantity, r.sales_amount, r.freight)
+        return max(sorted(scores), key=lambda c: scores[c][0] + sum(a * t for a, t in zip(x, scores[c][1])))
+
+    key = [(r.sales_order_number, r.sales_order_line_number, r.revision_number, r.label, best(r)) for r in kept]
+    assert sum(a == b for a, b in zip(sorted(key), found)) >= len(found) - 1  # a tie may round either way
+
+
+def test_both_tuning_jobs_share_one_search(spark, monkeypatch):
+    monkeypatch.setattr(tuning, "TREES", (2, 3))
+    monkeypatch.setattr(tuning, "DEPTHS", (1, 4))
+    candidates = jobs.tuned_forest_search(spark, tables("sf0.001")).collect()
+    assert len(candidates) == 4
+    monkeypatch.setattr(tuning, "grid_search", None)  # a second search would fail
+    scored = jobs.tuned_forest_test_metrics(spark, tables("sf0.001")).first()
+    best = next(c for c in candidates if c.is_best)
+    assert (scored.num_trees, scored.max_depth) == (best.num_trees, best.max_depth)
+    assert scored.weighted_recall == pytest.approx(scored.accuracy)
+    assert all(0 <= value <= 1 for value in scored[2:])
