@@ -41,7 +41,7 @@ MOST = 2000
 SCORE_UNIT = 1_000_000
 
 #: Texts are counted in groups of about this many bytes; larger groups repeat fewer entries.
-TEXT_BYTES = 32 << 20
+TEXT_BYTES = 8 << 20
 #: Entries that a task merges at a time, and the size from which a word's stripes are added up by Spark.
 BLOCK_ENTRIES = 1_000_000
 WIDE = 1_000_000
