@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starlens.ml import dataset as ml_dataset
 from starlens.ml import next_purchase, workflow
+from starlens.ml import segments as ml_segments
 from starlens.plans import (
     active_customers,
     approximate,
     baskets,
     cleaning,
+    cohorts,
     concentration,
     costs,
     customers,
@@ -22,6 +24,7 @@ from starlens.plans import (
     forecast,
     hierarchy,
     open_orders,
+    promotions,
     quality,
     reports,
     segments,
@@ -37,7 +40,7 @@ from starlens.storage import dir_for_inputs, fresh_dir, stored
 from starlens.streaming import ingest as stream_ingest
 from starlens.streaming import events, keyed_store, order_lines, running
 from starlens.streaming.source import sales_stream, table_stream
-from starlens.functions.naming import snake_case_names
+from starlens.functions.naming import rename_snake_case, snake_case_names
 from starlens.sources.tables import table_path
 
 
@@ -239,6 +242,19 @@ def fill_missing_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return costs.fill_missing_costs(load_star(spark, tables_dir))
 
 
+def promotion_discount_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    promotion = rename_snake_case(read_table(spark, tables_dir, "dim_promotion"))
+    return promotions.promotion_discount_audit(load_star(spark, tables_dir), promotion)
+
+
+def customer_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohorts.customer_retention_cohorts(load_star(spark, tables_dir))
+
+
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ml_segments.customer_segments(load_star(spark, tables_dir))
+
+
 def orders_open_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     return open_orders.orders_open_together(load_star(spark, tables_dir))
 

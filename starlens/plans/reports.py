@@ -24,7 +24,7 @@ from starlens.functions.patterns import DEFAULT_FAMILY_PATTERNS, like_any
 from starlens.operators.lookup import broadcast_if_small, bounded_broadcast, dimension_rows, lookup_for_few
 from starlens.plans.hierarchy import product_category, product_hierarchy
 from starlens.sources.tables import StarTables
-from starlens.storage import materialize
+from starlens.storage import materialize, stored
 
 _S, _P = "_sales", "_profit"
 
@@ -307,8 +307,8 @@ def sales_business_report(star: StarTables) -> DataFrame:
     """The six business questions answered in one run, as one long table.
 
     The fact table is scanned and shuffled once: a single grouping-sets aggregate totals it
-    per product, per customer, per territory and per (customer, product), and every question
-    is answered from those totals. Columns: ``report``, ``group_1``, ``group_2`` (group values
+    per product, per customer, per territory and per (customer, product). The totals are stored,
+    and every question is answered from them. Columns: ``report``, ``group_1``, ``group_2`` (group values
     as text), ``total_sales`` and ``profit_margin`` (NULL where a question has no profit).
     Rows are ordered by report, then as each question orders them.
     """
@@ -320,6 +320,7 @@ def sales_business_report(star: StarTables) -> DataFrame:
         F.count(F.lit(1)).alias("_rows"),
         F.grouping_id().alias("_set"),
     )
+    totals = stored(totals, "sales_totals")
 
     def only(*grouped: str) -> DataFrame:
         gid = sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in grouped)

@@ -84,7 +84,12 @@ DIM_DATE = _schema(
     "FiscalQuarter int, FiscalYear int"
 )
 
-# Activity and order tables beside the star: user events, and orders with their lines.
+# Tables beside the seven: promotions, user events, and orders with their lines.
+DIM_PROMOTION = _schema(
+    "PromotionKey bigint, PromotionAlternateKey bigint, EnglishPromotionName string,"
+    "EnglishPromotionType string, DiscountPct double, StartDate timestamp_ntz, EndDate timestamp_ntz"
+)
+
 EVENTS = _schema(
     "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string"
 )
@@ -100,7 +105,12 @@ LINEITEM = _schema(
     "l_linestatus string, l_shipdate timestamp_ntz"
 )
 
-OTHER_SCHEMAS: dict[str, StructType] = {"events": EVENTS, "orders": ORDERS, "lineitem": LINEITEM}
+OTHER_SCHEMAS: dict[str, StructType] = {
+    "dim_promotion": DIM_PROMOTION,
+    "events": EVENTS,
+    "orders": ORDERS,
+    "lineitem": LINEITEM,
+}
 
 # Table name as stored -> declared schema, in load order.
 STAR_SCHEMAS: dict[str, StructType] = {

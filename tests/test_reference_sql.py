@@ -15,7 +15,7 @@ ORDERED = {
     "customer_segment_sales", "product_version_sales", "discount_effect_sales", "ship_delay_report",
     "repeat_customer_sales", "basket_size_report", "labeled_summary", "sales_business_report",
     "customer_lifetime_value", "products_bought_together",
-    "revenue_concentration",
+    "revenue_concentration", "customer_retention_cohorts",
 }
 
 SQL = reference_sql()
