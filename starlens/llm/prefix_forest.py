@@ -2,8 +2,9 @@
 
 Every tree gives each vector a long string of bits, one per random hyperplane, and keeps the strings as a
 sorted array. A query descends to the vectors that share the longest prefix with it in each tree, then
-ascends in all trees at once, one bit at a time, gathering the vectors under ever shorter prefixes until
-enough candidates are met. Candidates are ranked by their exact Euclidean distance.
+ascends in all trees at once, one bit at a time, gathering the vectors under ever shorter prefixes. A vector is
+met once for each bit that it shares in each tree; those met most often are the candidates, and are ranked by
+their exact Euclidean distance.
 
 The index is split into shards of a bounded number of vectors. Each shard is searched for every query, in
 blocks of queries, and the shards' best are merged. All vectors are indexed.
@@ -25,14 +26,18 @@ from pyspark.sql import functions as F
 from starlens.llm.tables import corpus_table
 
 NEIGHBOURS = 10
-TREES = 24
+TREES = 96
 #: Bits of a hash string.
 DEPTH = 32
-#: Share of a shard's vectors that a query meets before it stops ascending.
-CANDIDATE_SHARE = 0.35
+#: Bits of the shortest prefix that a query ascends to.
+SHORTEST = 3
+#: Share of a shard's vectors that a query is compared with.
+CANDIDATE_SHARE = 0.2
 LEAST_CANDIDATES = 200
 SHARD_ROWS = 16_000
 QUERY_BLOCK = 2_000
+#: Queries that descend together.
+TOGETHER = 100
 QUERY_EVERY = 100
 
 
@@ -53,29 +58,28 @@ class PrefixForest:
         return bits @ (1 << np.arange(DEPTH - 1, -1, -1, dtype=np.int64))
 
     def candidates(self, queries: np.ndarray, wanted: int) -> Iterator[np.ndarray]:
-        """Positions of at least ``wanted`` vectors for each query, or of all."""
-        strings = np.array([self._strings(queries, t) for t in range(len(self.orders))])
-        low, high = np.zeros((2, DEPTH + 1, *strings.shape), dtype=np.int64)
-        for length in range(DEPTH + 1):
-            rest = DEPTH - length
-            prefix = strings >> rest
-            for t, keys in enumerate(self.sorted):
-                low[length, t] = np.searchsorted(keys, prefix[t] << rest)
-                high[length, t] = np.searchsorted(keys, (prefix[t] + 1) << rest)
-        met_upto = (high - low).sum(axis=1)
-        for q in range(len(queries)):
-            length = DEPTH
-            while True:
-                # Go up to the longest prefix that can hold enough, then on while trees overlap.
-                while length and met_upto[length, q] < wanted:
-                    length -= 1
-                met = np.zeros(len(self.vectors), dtype=bool)
-                for t, order in enumerate(self.orders):
-                    met[order[low[length, t, q] : high[length, t, q]]] = True
-                if not length or np.count_nonzero(met) >= wanted:
-                    break
-                length -= 1
-            yield np.flatnonzero(met)
+        """Positions of the ``wanted`` vectors that share the most bits with each query, or of all."""
+        n = len(self.vectors)
+        if wanted >= n:
+            yield from (np.arange(n) for _ in queries)
+            return
+        for first in range(0, len(queries), TOGETHER):
+            strings = np.array([self._strings(queries[first : first + TOGETHER], t) for t in range(len(self.orders))])
+            lengths = range(DEPTH, SHORTEST - 1, -1)
+            low, high = np.zeros((2, len(lengths), *strings.shape), dtype=np.int64)
+            for i, length in enumerate(lengths):
+                rest = DEPTH - length
+                prefix = strings >> rest
+                for t, keys in enumerate(self.sorted):
+                    low[i, t] = np.searchsorted(keys, prefix[t] << rest)
+                    high[i, t] = np.searchsorted(keys, (prefix[t] + 1) << rest)
+            for q in range(strings.shape[1]):
+                # Most ranges of one vector hold the query itself, and the other ones add next to nothing.
+                i, t = np.nonzero(high[:, :, q] > low[:, :, q] + 1)
+                ranges = zip(t.tolist(), low[i, t, q].tolist(), high[i, t, q].tolist(), strict=True)
+                met = [self.orders[tree][a:b] for tree, a, b in ranges]
+                times = np.bincount(np.concatenate(met), minlength=n) if met else np.zeros(n)
+                yield np.argpartition(-times, wanted - 1)[:wanted]
 
     def nearest(self, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, k: int, share: float) -> list[tuple]:
         """(query id, id, distance) of the ``k`` nearest candidates of each query, the query itself left out."""
