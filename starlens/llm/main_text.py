@@ -7,7 +7,8 @@ it are judged by their own length and links. Menus, headers, footers, sidebars,
 everything that is not text are left out before scoring, unless such an element turns out to hold the article.
 
 Null and empty pages, and pages without text, give an empty text. Broken markup is read as far as it goes:
-missing end tags are implied, stray ones ignored, and an unfinished tag at the end is dropped.
+missing end tags are implied, stray ones ignored, and an unfinished tag at the end is dropped. Pages may have any
+length; a task holds one at a time. Repeated rows are pages of their own.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from starlens.llm.tables import corpus_table
 #: Elements whose content is not markup or not text.
 UNREAD = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|svg|math|iframe|object|select|head|title)\b[^>]*>.*?(?:</\1\s*>|\Z)",
+    r"|<(?:svg|math|iframe|object|select|noscript|template)\b[^>]*/>"
+    r"|<(script|style|noscript|template|textarea|svg|math|iframe|object|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
 TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^'">]|"[^"]*"|'[^']*')*+)(?:>|\Z)|<[a-zA-Z/!?][^>]*(?:>|\Z)""")
@@ -39,6 +41,11 @@ ASIDE_NAMES = re.compile(
 )
 #: Names that tell what an element has beside it, not what it is.
 OTHERS_NAMES = re.compile(r"(?<![\w-])(?:has|with|no|without)[_-][\w-]+", re.IGNORECASE)
+#: Names that page builders also give to the parts of an article.
+PART_NAMES = re.compile(r"(?:^|[\s_-])widget(?=$|[\s_-])", re.IGNORECASE)
+#: Names of the header of an article, not of the page.
+OWN_HEADER = re.compile(r"(?:^|[\s_-])(?:entry|post|article|story)[_-]header(?=$|[\s_-])", re.IGNORECASE)
+TITLE_TAGS = {"h1", "h2"}
 #: Asides that are often longer than the article.
 WORDY_NAMES = re.compile(
     r"comment|respond|disqus|replies|cookie|consent|notice|footer|contentinfo|sponsor|promo|(?:^|[\s_-])(?:ads?|advert)",
@@ -98,17 +105,20 @@ def _blocks(page: str, spared: frozenset[int] = frozenset()) -> tuple[list[tuple
     hidden: dict[int, int] = {}
     skipped: list[str] = []
     wordy: dict[int, bool] = {}
-    all_hidden = 0
+    parts_only: set[int] = set()
+    headers: set[int] = set()
+    all_hidden = in_parts = 0
     parts: list[str] = []
     linked = links = made = 0
 
     def close_block() -> None:
-        nonlocal linked, all_hidden
+        nonlocal linked, all_hidden, in_parts
         if skipped:
             size = len(" ".join("".join(skipped).split()))
             skipped.clear()
             if size >= PARAGRAPH_LETTERS:
                 all_hidden += size
+                in_parts += size if all(element.order in parts_only for element in marked) else 0
                 for element in marked:
                     hidden[element.order] = hidden.get(element.order, 0) + size
         text = " ".join(html.unescape("".join(parts)).split()) if parts else ""
@@ -176,10 +186,16 @@ def _blocks(page: str, spared: frozenset[int] = frozenset()) -> tuple[list[tuple
             names and name not in ("html", "body") and ASIDE_NAMES.search(OTHERS_NAMES.sub(" ", names))
         )
         own = own and made not in spared
-        stack.append(_Element(name, stack[-1], stack[-1].aside or own, made))
+        # The title in an article's own header stays; what else such a header holds goes.
+        is_title = name in TITLE_TAGS and len(marked) == 1 and marked[0].order in headers
+        stack.append(_Element(name, stack[-1], (stack[-1].aside or own) and not is_title, made))
         if own:
             marked.append(stack[-1])
             wordy[made] = name in WORDY_TAGS or bool(WORDY_NAMES.search(OTHERS_NAMES.sub(" ", names)))
+            if (name == "header" and _article(stack[-2])) or OWN_HEADER.search(names):
+                headers.add(made)
+            if name not in ASIDE_TAGS and not ASIDE_NAMES.search(PART_NAMES.sub(" ", OTHERS_NAMES.sub(" ", names))):
+                parts_only.add(made)
         links += name == "a"
     add(page[at:])
     close_block()
@@ -187,6 +203,8 @@ def _blocks(page: str, spared: frozenset[int] = frozenset()) -> tuple[list[tuple
     most = (shown + all_hidden) / 2
     if hidden and any(_article(element) for element, _, _ in blocks):
         return blocks, frozenset()
+    if in_parts > most:
+        return blocks, frozenset(parts_only)
     return blocks, frozenset(i for i, size in hidden.items() if size > most and not (blocks and wordy[i]))
 
 

@@ -29,3 +29,24 @@ def test_a_wrapper_around_the_page_is_no_aside(start):
 def test_long_asides_stay_out(name):
     page = f"<body><div><h1>Title</h1><p>{TEN[0]}</p><p>{TEN[1]}</p></div><div class={name}>{BODY * 5}</div>"
     assert main_text(page).split("\n") == ["Title", *TEN[:2]]
+
+
+@pytest.mark.parametrize(
+    "start",
+    ["<head><title>Site</title><meta name=a><body>", "<body><svg viewBox='0 0 1 1'/>", "<body><iframe src=x /><svg><path d=''/></svg>"],
+)
+def test_missing_and_self_closing_ends_lose_no_text(start):
+    assert main_text(f"<html>{start}{MENU}<div><h1>Title</h1>{BODY}</div>").split("\n") == ["Title", *TEN]
+
+
+def test_an_article_made_of_widgets_stays():
+    parts = "".join(f"<div class='builder-widget text'><div class=widget><p>{t}</p></div></div>" for t in TEN)
+    page = f"<body>{MENU}<div>{parts}</div><div class=sidebar><div class=widget><p>Other stories, that you may like.</div></div>"
+    assert main_text(page).split("\n") == TEN
+
+
+@pytest.mark.parametrize("start", ["<article><header>", "<main><header class=top>", "<div><div class='entry-header'>", "<div><header class=post-header>"])
+def test_the_title_in_an_articles_own_header_stays(start):
+    end = "</div>" if "<div class" in start else "</header>"
+    page = f"<body><header><h1>Site</h1></header>{MENU}{start}<h1>Title</h1><p>By a writer, today</p>{end}{BODY}"
+    assert main_text(page).split("\n") == ["Title", *TEN]
