@@ -250,10 +250,12 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
         .groupBy("of", "size", "p.pass")
         .agg(F.sum("p.n_words").alias("n_words"))
     )
-    text = F.when(F.col("n_words") == F.col("size"), F.col("text")).otherwise(
-        F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), 1, F.col("n_words").cast("int")), " ")
+    # Documents travel as one column, so that their own columns may have any names.
+    packed = documents.select(F.col("doc_id").alias("of"), F.struct("*").alias("document"))
+    text = F.col("document.text")
+    first_words = F.slice(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), 1, F.col("n_words").cast("int"))
+    mixed = packed.join(passes, "of").withColumn(
+        "text", F.when(F.col("n_words") == F.col("size"), text).otherwise(F.array_join(first_words, " "))
     )
-    mixed = documents.join(passes, F.col("doc_id") == F.col("of")).withColumn("text", text)
-    if "n_chars" in documents.columns:
-        mixed = mixed.withColumn("n_chars", F.length("text").cast("long"))
-    return mixed.select(*documents.columns)
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return mixed.select(*[changed.get(c, F.col("document").getField(c)).alias(c) for c in documents.columns])

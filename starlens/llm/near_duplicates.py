@@ -383,6 +383,14 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """The documents that are the first of their group of near copies, unchanged."""
-    first = near_duplicate_groups(documents).where("doc_id = component_id").select("doc_id")
-    return documents.join(stored(first, "first-documents"), "doc_id", "left_semi").select(*documents.columns)
+    """The documents that are the first of their group of near copies, unchanged, each once.
+
+    Only rows whose ``doc_id`` repeats are shuffled to find one of them.
+    """
+    firsts = near_duplicate_groups(documents).where("doc_id = component_id")
+    firsts = stored(firsts.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")), "first-documents")
+    once = documents.join(firsts.where("rows = 1"), "doc_id", "left_semi")
+    if firsts.where("rows > 1").isEmpty():
+        return once.select(*documents.columns)
+    repeated = documents.join(firsts.where("rows > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return once.unionByName(repeated).select(*documents.columns)
