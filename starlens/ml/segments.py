@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from multiprocessing.pool import ThreadPool
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ FIGURES = ["recency_days", "order_count", "total_sales"]
 SEGMENTS = 5
 #: Searches from different starting points; the tightest segments win.
 STARTS = 10
+#: Points that one task works on; every search passes over all points many times.
+POINTS_PER_TASK = 50_000
 
 
 def customer_figures(sales: DataFrame) -> DataFrame:
@@ -48,14 +52,18 @@ def customer_segments(star: StarTables, segments: int = SEGMENTS, starts: int =
     """
     figures = stored(customer_figures(star.sales), "customer_figures")
     stats = figures.agg(*[f(_log(c)).alias(f"{c}_{n}") for c in FIGURES for n, f in (("mean", F.mean), ("dev", F.stddev_pop))]).first()
-    points = figures.groupBy(*FIGURES).agg(F.count(F.lit(1)).cast("double").alias("weight"))
     if stats[0] is None:
         return figures.withColumn("segment", F.lit(1))
+    points = stored(figures.groupBy(*FIGURES).agg(F.count(F.lit(1)).cast("double").alias("weight")), "customer_figures")
+    points = points.repartition(-(-points.count() // POINTS_PER_TASK))
     scaled = points.select(*FIGURES, "weight", *[_scaled(c, stats[f"{c}_mean"], stats[f"{c}_dev"]).alias(f"x_{c}") for c in FIGURES])
     vectors = VectorAssembler(inputCols=[f"x_{c}" for c in FIGURES], outputCol="features").transform(scaled).cache()
-    models = [
-        KMeans(k=segments, seed=SEED + i, maxIter=100, tol=1e-5, weightCol="weight").fit(vectors) for i in range(starts)
-    ]
+
+    def search(start: int) -> KMeansModel:
+        return KMeans(k=segments, seed=SEED + start, maxIter=50, weightCol="weight").fit(vectors)
+
+    with ThreadPool(starts) as pool:
+        models = pool.map(search, range(starts))
     best = min(models, key=lambda m: m.summary.trainingCost)
     found = stored(best.transform(vectors).select(*FIGURES, "weight", "prediction"), "customer_segments")
     vectors.unpersist()
