@@ -9,7 +9,8 @@ found, and at most 8 words stay at its start and 9 at its end. Runs are joined o
 sentences they cover are removed.
 
 Case and white space do not matter. Null texts stay null and empty ones empty. Repeated rows are documents
-of their own with equal ids; the first place among them is kept in each.
+of their own with equal ids; the first place among them is kept in each. Documents without an id stay as they
+are and are not compared.
 """
 
 from __future__ import annotations
@@ -18,16 +19,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.llm.tables import corpus_table, stored
+from starlens.llm.tables import corpus_table
 from starlens.llm.wordarrays import BASE, Words, hash_words, mix, powers_of_base, row_chunks, text_bytes
 
 LONGEST_SENTENCE = 16
 RUN_WORDS = 24
 #: A part of a long sentence begins at the word with the smallest hash of any so many words in a row.
 WINDOW = 9
+#: Runs are compared in groups that come from about this many bytes of text each.
+SHARD_BYTES = 16 << 20
 ENDS = np.zeros(256, dtype=bool)
 ENDS[[*b".!?"]] = True
 INVERSE_BASE = np.uint64(pow(int(BASE), -1, 1 << 64))
@@ -87,34 +91,71 @@ def sentence_runs(words: Words, first: np.ndarray, rows: np.ndarray) -> tuple[np
     return of, one - rows[of], other - rows[of], hashes
 
 
-def run_table(documents: DataFrame) -> DataFrame:
-    """(doc_id, run, first, until) of every hashed run of sentences."""
+def _in_order(runs: np.ndarray, docs: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(order, later): rows by run and place, and which of these have an earlier place of the same run."""
+    order = np.lexsort((first, docs, runs))
+    runs, docs, first = runs[order], docs[order], first[order]
+    heads = np.flatnonzero(np.append(True, runs[1:] != runs[:-1])) if len(runs) else order
+    head = np.repeat(heads, np.diff(heads, append=len(runs)))
+    return order, (docs != docs[head]) | (first != first[head])
+
+
+def _lists(values: np.ndarray, borders: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(borders.astype(np.int32), pa.array(values))
+
+
+def run_places(documents: DataFrame, shards: int) -> DataFrame:
+    """(shard, later, runs, docs, first, until): hashed runs of sentences with their places, by hash.
+
+    A run's first place among the texts hashed together goes to the shard of its hash. Its other places there are
+    known to repeat it and need no comparison (``later``). So a run that half of all documents share is sent
+    to its shard once per group of texts, not once per document.
+    """
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_bytes(batch.column("text"))
+            ids = batch.column("doc_id").to_numpy()
             for a, b in row_chunks(offsets):
                 words = hash_words(data, offsets[a : b + 1])
                 row, first, until, hashes = sentence_runs(words, *sentences(data[offsets[a] : offsets[b]], words))
-                ids = batch.column("doc_id").take(pa.array(row + a))
-                columns = [ids, pa.array(hashes.view(np.int64)), pa.array(first, pa.int32()), pa.array(until, pa.int32())]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "run", "first", "until"])
-
-    return documents.select("doc_id", "text").mapInArrow(runs, "doc_id long, run long, first int, until int")
+                docs = ids[row + a]
+                order, later = _in_order(hashes, docs, first)
+                hashes, docs, first, until = hashes[order], docs[order], first[order], until[order]
+                opens = np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)]
+                keep = later | opens  # a repeated row has the same places again
+                of = np.where(later, docs.astype(np.uint64), hashes >> np.uint64(20)) % np.uint64(shards)
+                key = (of.astype(np.int64) * 2 + later)[keep]
+                order = np.argsort(key, kind="stable")
+                keys, borders = np.unique(key[order], return_index=True)
+                borders = np.append(borders, len(order))
+                columns = [pa.array(keys // 2), pa.array(keys % 2 == 1)]
+                columns += [_lists(x[keep][order], borders) for x in (hashes.view(np.int64), docs)]
+                columns += [_lists(x[keep][order].astype(np.int32), borders) for x in (first, until)]
+                yield pa.RecordBatch.from_arrays(columns, ["shard", "later", "runs", "docs", "first", "until"])
+
+    schema = "shard long, later boolean, runs array<long>, docs array<long>, first array<int>, until array<int>"
+    return documents.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(runs, schema)
 
 
 def repeated_runs(documents: DataFrame) -> DataFrame:
     """(doc_id, spans): the sentence ranges of each document that repeat an earlier place of the corpus."""
-    runs = stored(run_table(documents), "sentence-runs")
-    repeated = (
-        runs.groupBy("run")
-        .agg(F.count(F.lit(1)).alias("places"), F.min(F.struct("doc_id", "first")).alias("original"))
-        .where("places > 1")
-        .select("run", "original")
-    )
+    size = documents.select(F.sum(F.octet_length("text"))).first()[0] or 0
+
+    def repeats(group: pa.Table) -> pa.Table:
+        known = group.filter(group["later"])
+        group = group.filter(pc.invert(group["later"]))
+        flat = lambda table, name: pc.list_flatten(table[name]).to_numpy()
+        docs, first, until = (flat(group, name) for name in ("docs", "first", "until"))
+        order, later = _in_order(flat(group, "runs"), docs, first)
+        found = order[later]
+        columns = zip((docs, first, until), ("docs", "first", "until"), strict=True)
+        return pa.table([np.concatenate([own[found], flat(known, name)]) for own, name in columns], ["doc_id", "first", "until"])
+
     return (
-        runs.join(repeated, "run")
-        .where(F.struct("doc_id", "first") != F.col("original"))
+        run_places(documents, max(1, -(-size // SHARD_BYTES)))
+        .groupBy("shard")
+        .applyInArrow(repeats, "doc_id long, first int, until int")
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("first", "until")).alias("spans"))
     )

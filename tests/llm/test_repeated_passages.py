@@ -36,3 +36,22 @@ def test_sentences_do_not_depend_on_other_rows():
 
     together = sizes(texts)
     assert [b - a for a, b in zip(together, together[1:], strict=False)] == [sizes([t])[1] for t in texts]
+
+
+def test_shared_runs_are_compared_once_per_group_of_texts(documents, monkeypatch):
+    pick = random.Random(8)
+    words = lambda n: " ".join(f"w{pick.randrange(10**9)}" for _ in range(n)) + "."
+    shared = [words(9) for _ in range(6)]
+    rows = [(i, f"{words(40)} {' '.join(shared)} {words(40)}") for i in range(600)] + [(None, " ".join(shared))]
+    docs = documents(*rows).coalesce(2)
+    places = repeated_passages.run_places(docs, 5).collect()
+    sent = [run for r in places if not r.later for run in r.runs]
+    known = sum(len(r.runs) for r in places if r.later)
+    assert max(sent.count(run) for run in set(sent)) <= 2
+    assert known > 590 * 4
+
+    whole = {r.doc_id: r.text for r in repeated_passages.remove_repeats(docs).collect()}
+    assert whole[0] == rows[0][1] and whole[None] == rows[-1][1]
+    assert all(shared[2] not in whole[i] for i in range(1, 600))
+    monkeypatch.setattr(repeated_passages, "SHARD_BYTES", 1000)
+    assert {r.doc_id: r.text for r in repeated_passages.remove_repeats(docs).collect()} == whole
