@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starlens.ml import dataset as ml_dataset
-from starlens.ml import next_purchase, workflow
+from starlens.ml import next_purchase, recommendations, returning, workflow
 from starlens.ml import segments as ml_segments
 from starlens.plans import (
     active_customers,
@@ -351,6 +351,14 @@ def next_purchase_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return next_purchase.next_purchase_category(load_star(spark, tables_dir))
 
 
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return recommendations.product_recommendations(load_star(spark, tables_dir))
+
+
+def returning_customer_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return returning.returning_customer_scores(load_star(spark, tables_dir))
+
+
 def batch_score_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train and store the category model, then load it back, score every sale and write the scores."""
     star = load_star(spark, tables_dir)
