@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,8 +62,10 @@ def return_chances(known: DataFrame, asked: DataFrame) -> DataFrame:
     logs = {f"log_{name}": F.log1p(F.col(name).cast("double")) for name in KIND}
     pack = VectorAssembler(inputCols=list(logs), outputCol="features")
     model = LogisticRegression(weightCol="customers", family="binomial").fit(pack.transform(counted.withColumns(logs)))
-    scored = model.transform(pack.transform(asked.withColumns(logs)))
-    return scored.withColumn("return_probability", vector_to_array("probability")[1])
+    # A binary model's own transform sends its training summary along, and with that the session, which cannot be
+    # sent once a write has been observed in it.
+    odds = sum((weight * log for weight, log in zip(model.coefficients.tolist(), logs.values())), F.lit(model.intercept))
+    return asked.withColumn("return_probability", 1 / (1 + F.exp(-odds)))
 
 
 def returning_customer_scores(star: StarTables) -> DataFrame:

@@ -1,13 +1,15 @@
 """Predictions about customers, tested against simple rivals on the latest 90 days of sales."""
 
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from starlens.ml.recommendations import product_recommendations
 from starlens.ml.returning import returning_customer_scores
-from starlens.sources.tables import load_star
+from starlens.sources.tables import StarTables, load_star
 from tests.conftest import tables
 
 
@@ -74,6 +76,16 @@ def test_recommended_products(spark, scale):
     assert hits >= 0.8 * rival
 
 
+def test_returning_customers_after_an_observed_read(spark):
+    spark.range(3).observe(Observation(), F.count(F.lit(1)).alias("n")).count()
+    day = lambda n: datetime(2020, 1, 1) + timedelta(days=n)
+    sales = [(k, f"SO{k}-{n}", day(n)) for k in range(1, 9) for n in range(0, 400, 20 * k)]
+    star = StarTables(sales=spark.createDataFrame(sales, "customer_key long, sales_order_number string, order_date timestamp"))
+    found = returning_customer_scores(star).collect()
+    assert sorted({r.customer_key for r in found if r.run == "next"}) == list(range(1, 9))
+    assert all(0 <= r.return_probability <= 1 for r in found)
+
+
 def test_no_sales_no_predictions(spark):
     star = load_star(spark, tables("sf0.001"))
     star = star.replace(sales=star.sales.limit(0))
