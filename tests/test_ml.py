@@ -144,6 +144,29 @@ def test_forest_cut_back_splits_no_small_node(spark, split):
     assert cut.totalNumNodes < forest.totalNumNodes
 
 
+def test_one_large_forest_scores_smaller_ones_like_their_own_fits(spark, split):
+    train, test = split
+    noise = F.pmod(F.xxhash64("sales_order_number"), F.lit(3)).cast("double")
+    rows, held_out = (models.assembler().transform(x.withColumn("label", noise)) for x in (train, test))
+    large = models.random_forest(num_trees=4, max_depth=8).fit(rows)
+    candidates = [tuning.Candidate(4, d, s) for d in (1, 3, 8) for s in (2, 40)]
+    own = []
+    for c in candidates:
+        fitted = models.random_forest(4, c.max_depth).fit(rows)
+        own.append(metrics.accuracy(tuning.cut_back(spark, fitted, [c.min_split_size])[0].transform(held_out)))
+    assert len(set(own)) > 2
+    assert tuning.accuracies(large, candidates, held_out.drop("features")) == pytest.approx(own)
+
+
+def test_grid_search_grows_one_forest_per_fold(spark, split, monkeypatch):
+    fits = []
+    forest = tuning.random_forest
+    monkeypatch.setattr(tuning, "random_forest", lambda *a, **k: fits.append(a) or forest(*a, **k))
+    candidates = [tuning.Candidate(t, d, s) for t in (2, 3) for d in (1, 2) for s in (2, 5)]
+    best = tuning.grid_search(split[0], candidates, folds=2).best
+    assert fits == [(3, 2), (3, 2), (best.num_trees, best.max_depth)]
+
+
 def test_grid_search_covers_split_sizes_and_breaks_ties(spark, split):
     train, _ = split
     cands = [tuning.Candidate(t, 2, s) for t in (2, 3) for s in (2, 5, 10)]
