@@ -67,6 +67,16 @@ def test_naive_bayes_takes_all_rows_without_negative_features(spark, monkeypatch
     assert sum(a == b for a, b in zip(sorted(key), found)) >= len(found) - 1  # a tie may round either way
 
 
+@pytest.mark.parametrize("job", [jobs.tuned_forest_search, jobs.tuned_forest_test_metrics])
+def test_tuning_jobs_grow_one_forest_per_fold(spark, monkeypatch, job):
+    fits, forest = [], tuning.random_forest
+    monkeypatch.setattr(tuning, "random_forest", lambda *a, **k: fits.append(a) or forest(*a, **k))
+    monkeypatch.setattr(tuning, "TREES", (2, 4))
+    monkeypatch.setattr(tuning, "DEPTHS", (1, 2 + (job is jobs.tuned_forest_search)))  # no job finds the other's search
+    job(spark, tables("sf0.001")).collect()
+    assert len(fits) == 4 and fits[:3] == [(4, tuning.DEPTHS[-1])] * 3
+
+
 def test_both_tuning_jobs_share_one_search(spark, monkeypatch):
     monkeypatch.setattr(tuning, "TREES", (2, 3))
     monkeypatch.setattr(tuning, "DEPTHS", (1, 4))
