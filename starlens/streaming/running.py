@@ -65,12 +65,13 @@ def as_doubles(df: DataFrame) -> DataFrame:
 def _write_batch(path: str) -> Callable[[DataFrame, int], None]:
     """Store each micro-batch's totals under its id, so that readers always find the ones before it.
 
-    The totals are a few rows per batch and go to one file, which appears at once. A replayed batch replaces
-    its own folder only.
+    The totals are a few rows per batch and go to one file, which appears at once. They are shuffled to it, since
+    merging partitions without a shuffle would update the whole state in one task. A replayed batch replaces its
+    own folder only.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        as_doubles(batch).coalesce(1).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        as_doubles(batch).repartition(1).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
     return write
 

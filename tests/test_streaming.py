@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starlens.functions.naming import snake_case_names
@@ -97,6 +98,19 @@ def test_late_lines_land_on_their_own_day(spark):
     assert got.exceptAll(want.select(*got.columns)).count() == 0
 
 
+def test_storing_totals_keeps_the_state_in_separate_tasks(spark):
+    def task(batches):
+        for batch in batches:
+            yield batch.assign(task=TaskContext.get().taskAttemptId())
+
+    path = os.path.join(tempfile.mkdtemp(prefix="starlens-stream-"), "result")
+    totals = spark.range(0, 6, 1, 6).mapInPandas(task, "id long, task long")
+    running._write_batch(path)(totals, 0)
+    kept = running.read_totals(spark, path)
+    assert kept.count() == 6 and kept.select("task").distinct().count() == 6
+    assert len([f for f in os.listdir(f"{path}/batch=0") if f.endswith(".parquet")]) == 1
+
+
 def test_product_key_totals_restart_equal_batch_report(spark):
     from starlens.plans import reports
 
