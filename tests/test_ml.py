@@ -193,6 +193,15 @@ def test_stored_model_scores_every_sale_with_names(spark):
     assert got and got <= names
 
 
+def test_fits_use_few_tasks_and_all_training_examples(spark, monkeypatch):
+    monkeypatch.setattr(workflow, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(workflow, "FIT_TASKS", 3)
+    p = workflow.prepare(load_star(spark, tables("sf0.001")))
+    assert p.examples.rdd.getNumPartitions() > 3 == p.fitted.rdd.getNumPartitions()
+    assert p.fitted.exceptAll(p.train).isEmpty() and p.train.exceptAll(p.fitted).isEmpty()
+    p.release()
+
+
 def test_forest_predictions_repeat_exactly(spark):
     star = load_star(spark, tables("sf0.001"))
     first = workflow.random_forest_predictions(star).collect()
