@@ -202,6 +202,16 @@ def test_fits_use_few_tasks_and_all_training_examples(spark, monkeypatch):
     p.release()
 
 
+def test_models_are_compared_in_one_pass(spark, split):
+    train, test = split
+    index = dataset.LabelIndex(("a", "b", "c"), (300, 200, 100))
+    good = scoring.scoring_model(models.fit(models.random_forest(3, 2), train), index)
+    poor = scoring.scoring_model(models.fit(models.random_forest(3, 0), train), index)
+    assert workflow.predicted_differently(good, good, test).isEmpty()
+    differ = workflow.predicted_differently(good, poor, test)
+    assert not differ.isEmpty() and "Join" not in differ._jdf.queryExecution().toString()
+
+
 def test_forest_predictions_repeat_exactly(spark):
     star = load_star(spark, tables("sf0.001"))
     first = workflow.random_forest_predictions(star).collect()
