@@ -158,13 +158,13 @@ def test_one_large_forest_scores_smaller_ones_like_their_own_fits(spark, split):
     assert tuning.accuracies(large, candidates, held_out.drop("features")) == pytest.approx(own)
 
 
-def test_grid_search_grows_one_forest_per_fold(spark, split, monkeypatch):
+def test_grid_search_fits_each_number_of_trees_once_per_fold(spark, split, monkeypatch):
     fits = []
     forest = tuning.random_forest
     monkeypatch.setattr(tuning, "random_forest", lambda *a, **k: fits.append(a) or forest(*a, **k))
     candidates = [tuning.Candidate(t, d, s) for t in (2, 3) for d in (1, 2) for s in (2, 5)]
     best = tuning.grid_search(split[0], candidates, folds=2).best
-    assert fits == [(3, 2), (3, 2), (best.num_trees, best.max_depth)]
+    assert sorted(fits[:-1]) == [(2, 2), (2, 2), (3, 2), (3, 2)] and fits[-1] == (best.num_trees, best.max_depth)
 
 
 def test_grid_search_covers_split_sizes_and_breaks_ties(spark, split):

@@ -68,13 +68,13 @@ def test_naive_bayes_takes_all_rows_without_negative_features(spark, monkeypatch
 
 
 @pytest.mark.parametrize("job", [jobs.tuned_forest_search, jobs.tuned_forest_test_metrics])
-def test_tuning_jobs_grow_one_forest_per_fold(spark, monkeypatch, job):
+def test_tuning_jobs_fit_each_number_of_trees_once_per_fold(spark, monkeypatch, job):
     fits, forest = [], tuning.random_forest
     monkeypatch.setattr(tuning, "random_forest", lambda *a, **k: fits.append(a) or forest(*a, **k))
     monkeypatch.setattr(tuning, "TREES", (2, 4))
     monkeypatch.setattr(tuning, "DEPTHS", (1, 2 + (job is jobs.tuned_forest_search)))  # no job finds the other's search
     job(spark, tables("sf0.001")).collect()
-    assert len(fits) == 4 and fits[:3] == [(4, tuning.DEPTHS[-1])] * 3
+    assert len(fits) == 7 and sorted(fits[:6]) == [(t, tuning.DEPTHS[-1]) for t in (2, 2, 2, 4, 4, 4)]
 
 
 def test_both_tuning_jobs_share_one_search(spark, monkeypatch):
