@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
-from starlens.ml import dataset, metrics, models, scoring, tuning, workflow
+from starlens.ml import dataset, grouping, metrics, models, scoring, tuning, workflow
 from starlens.sources.tables import load_star
 from tests.conftest import tables
 
@@ -167,6 +167,27 @@ def test_grid_search_fits_each_number_of_trees_once_per_fold(spark, split, monke
     assert sorted(fits[:-1]) == [(2, 2), (2, 2), (3, 2), (3, 2)] and fits[-1] == (best.num_trees, best.max_depth)
 
 
+def test_grid_search_groups_many_examples_and_counts_all(spark, split, monkeypatch):
+    train, test = split
+    seen, group = [], tuning.grouped
+    monkeypatch.setattr(tuning, "grouped", lambda *a: seen.append(group(*a)) or seen[-1])
+    result = tuning.grid_search(train, [tuning.Candidate(5, 3), tuning.Candidate(5, 1, 5)], folds=2, max_rows=50)
+    assert seen[0].agg(F.sum("weight")).first()[0] == train.count() > 2 * seen[0].count()
+    forest = result.model.stages[-1]
+    assert (forest.getNumTrees, forest.getMaxDepth()) == (result.best.num_trees, result.best.max_depth)
+    assert max(result.mean_accuracy) >= 0.95 and metrics.accuracy(result.model.transform(test)) >= 0.95
+
+
+@pytest.mark.parametrize("name", ["forest", "boosted"])
+def test_tree_models_learn_from_grouped_examples(spark, split, name):
+    train, test = split
+    est = {"forest": models.random_forest(10), "boosted": models.boosted_trees(max_iter=2)}[name]
+    bins = grouping.feature_bins(train, train.count(), seed=1)
+    rows = grouping.grouped(train, bins, 7)
+    assert rows.agg(F.sum("weight"), F.max("weight")).first()[:] == (train.count(), 7)
+    assert metrics.accuracy(models.fit(est, rows, bins).transform(test)) >= 0.95
+
+
 def test_grid_search_covers_split_sizes_and_breaks_ties(spark, split):
     train, _ = split
     cands = [tuning.Candidate(t, 2, s) for t in (2, 3) for s in (2, 5, 10)]
