@@ -67,6 +67,15 @@ def test_naive_bayes_takes_all_rows_without_negative_features(spark, monkeypatch
     assert sum(a == b for a, b in zip(sorted(key), found)) >= len(found) - 1  # a tie may round either way
 
 
+def test_models_of_many_examples_count_them_all(spark, monkeypatch):
+    monkeypatch.setattr(workflow, "MAX_FIT_ROWS", 50)
+    p = workflow.prepare(load_star(spark, tables("sf0.001")))
+    assert p.fitted.agg(F.sum("weight")).first()[0] == p.dealt.count() == p.train.count()
+    for model in (workflow.random_forest_model(p), workflow.boosted_tree_model(p)):
+        assert set(workflow.ID) < set(model.transform(p.test).columns)
+    p.release()
+
+
 @pytest.mark.parametrize("job", [jobs.tuned_forest_search, jobs.tuned_forest_test_metrics])
 def test_tuning_jobs_fit_each_number_of_trees_once_per_fold(spark, monkeypatch, job):
     fits, forest = [], tuning.random_forest
