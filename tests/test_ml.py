@@ -178,6 +178,29 @@ def test_grid_search_groups_many_examples_and_counts_all(spark, split, monkeypat
     assert max(result.mean_accuracy) >= 0.95 and metrics.accuracy(result.model.transform(test)) >= 0.95
 
 
+@pytest.mark.parametrize("binned", [False, True])
+def test_equal_examples_are_predicted_once_and_all_counted(spark, split, binned):
+    train, test = split
+    bins = grouping.feature_bins(train, train.count(), seed=1) if binned else None
+    rows = grouping.grouped(train, bins, 7) if binned else train
+    model = models.fit(models.random_forest(5, 2), rows, bins)
+    counted = models.counted_predictions(model, test)
+    assert counted.count() < test.count()
+    pairs = [sorted(map(tuple, metrics.pair_counts(p).collect())) for p in (counted, model.transform(test))]
+    assert pairs[0] == pairs[1]
+
+
+def test_search_scores_no_test_example_twice(spark, split, monkeypatch):
+    train, test = split
+    model, seen, score = models.fit(models.random_forest(5, 2), train), [], metrics.weighted_metrics
+    monkeypatch.setattr(metrics, "weighted_metrics", lambda p: seen.append(p) or score(p))
+    result = tuning.SearchResult((), (), tuning.Candidate(5, 2), model)
+    examples = workflow.Prepared(None, None, train, test, train, 1)
+    found = workflow.best_test_metrics(spark, examples, result).first()
+    assert found.accuracy == metrics.accuracy(model.transform(test))
+    assert seen[0].count() == test.select("label", *dataset.FEATURES).distinct().count() < test.count()
+
+
 @pytest.mark.parametrize("name", ["forest", "boosted"])
 def test_tree_models_learn_from_grouped_examples(spark, split, name):
     train, test = split
