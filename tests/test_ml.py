@@ -246,6 +246,16 @@ def test_fits_use_few_tasks_and_all_training_examples(spark, monkeypatch):
     p.release()
 
 
+def test_many_examples_are_kept_in_few_large_tasks(spark, monkeypatch):
+    monkeypatch.setattr(workflow, "ROWS_PER_TASK", 100)
+    for most, expected in ((3, lambda n: -(-n // 500)), (10, lambda n: 10), (100, lambda n: -(-n // 100))):
+        monkeypatch.setattr(workflow, "FIT_TASKS", most)
+        p = workflow.prepare(load_star(spark, tables("sf0.001")))
+        assert p.examples.rdd.getNumPartitions() == expected(sum(p.index.counts))
+        assert p.dealt.count() == p.train.count() and p.dealt.rdd.getNumPartitions() <= most
+        p.release()
+
+
 def test_models_are_compared_in_one_pass(spark, split):
     train, test = split
     index = dataset.LabelIndex(("a", "b", "c"), (300, 200, 100))
